@@ -24,7 +24,7 @@ def reading_amount(c: Column) -> Column:
 
 def strict_ymd(c: Column) -> Column:
     """A real calendar date written as exactly eight digits yyyyMMdd, else null."""
-    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, F.lit("yyyyMMdd")))
+    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
 
 
 def digits_code(c: Column) -> Column:

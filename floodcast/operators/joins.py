@@ -19,3 +19,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def with_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row DataFrame (a global aggregate) to every row of ``df``.
+
+    The one-row side is broadcast; its size is fixed by construction.
+    """
+    key = F.lit(1).alias("_one_row_key")
+    joined = df.select("*", key).join(F.broadcast(one_row.select("*", key)), on="_one_row_key", how="inner")
+    return joined.drop("_one_row_key")
