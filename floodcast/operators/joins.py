@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +13,13 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    The row count is measured (one small job, or parquet metadata for plain
-    scans), so the broadcast side has a proven bound. A larger side is returned
-    unmarked and the planner falls back to a shuffle join, where adaptive
-    execution can still split skewed partitions.
+    The row count is measured, so the broadcast side has a proven bound. The
+    measured table is persisted first, so the count and the join read it once
+    instead of recomputing its lineage. A larger side is returned unmarked and
+    the planner falls back to a shuffle join, where adaptive execution can
+    still split skewed partitions.
     """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

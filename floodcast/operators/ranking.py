@@ -1,55 +1,58 @@
 """Global ordering helpers that never gather a table into one partition.
 
-A running total over a globally sorted column is the core of rank metrics
-(ROC AUC, average precision) and of global ordinals. Instead of a window
-without partitioning, values are cut into buckets at approximate quantiles,
-each bucket sums its own rows, the few bucket totals are turned into offsets,
-and each row adds its bucket offset to the running sum inside its bucket.
+A running total over a sorted column is the core of rank metrics (ROC AUC,
+average precision) and of global ordinals. Instead of a window without
+partitioning (or with one huge partition per group), values are cut into
+buckets at approximate quantiles of each group, each bucket sums its own rows,
+the few bucket totals become offsets, and each row adds its bucket offset to
+the running sum inside its bucket.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floodcast.operators.joins import broadcast_if_small
 
 
-def _bucket_of(col: str, bounds: Sequence[float]):
-    arr = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
-    return F.size(F.filter(arr, lambda b: b < F.col(col).cast("double"))).cast("int")
-
-
 def prefix_sums(
     df: DataFrame,
     order_col: str,
     value_cols: Sequence[str],
+    group_cols: Sequence[str] = (),
     descending: bool = False,
     buckets: int = 64,
     suffix: str = "_cum",
 ) -> DataFrame:
     """Add ``<value><suffix>`` = running total of each value over rows ordered by ``order_col``.
 
-    ``order_col`` must be unique (aggregate ties first) and non-null. Totals
-    include the current row. With ``descending`` the running total starts at the
-    largest value.
+    Within each group of ``group_cols``, ``order_col`` must be unique (aggregate
+    ties first) and non-null. Totals include the current row. With
+    ``descending`` the running total starts at the largest value.
     """
+    groups = list(group_cols)
     sign = -1.0 if descending else 1.0
     x = df.withColumn("_ord", F.col(order_col).cast("double") * F.lit(sign))
     probs = [i / buckets for i in range(1, buckets)]
-    row = x.agg(F.percentile_approx("_ord", probs, 1000).alias("b")).first()
-    bounds = sorted(set(row["b"] or [])) if row is not None else []
-    x = x.withColumn("_bkt", _bucket_of("_ord", bounds))
-    totals = x.groupBy("_bkt").agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
-    # At most `buckets` rows: a tiny window gives each bucket the total of all earlier buckets.
-    w_all = Window.orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    if groups:
+        bounds = x.groupBy(*groups).agg(F.percentile_approx("_ord", probs, 1000).alias("_bounds"))
+        x = x.join(broadcast_if_small(bounds), on=groups, how="left")
+    else:
+        row = x.agg(F.percentile_approx("_ord", probs, 1000).alias("b")).first()
+        vals = sorted(set(row["b"] or [])) if row is not None else []
+        x = x.withColumn("_bounds", F.array(*[F.lit(float(b)) for b in vals]).cast("array<double>"))
+    x = x.withColumn("_bkt", F.size(F.filter("_bounds", lambda b: b < F.col("_ord"))).cast("int")).drop("_bounds")
+    totals = x.groupBy(*groups, "_bkt").agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
+    # At most `buckets` rows per group: a small window turns bucket totals into offsets.
+    w_b = Window.partitionBy(*groups).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "_bkt", *[F.coalesce(F.sum(f"_t_{v}").over(w_all), F.lit(0)).alias(f"_o_{v}") for v in value_cols]
+        *groups, "_bkt", *[F.coalesce(F.sum(f"_t_{v}").over(w_b), F.lit(0)).alias(f"_o_{v}") for v in value_cols]
     )
-    x = x.join(broadcast_if_small(offsets, buckets + 1), on="_bkt", how="left")
-    w_in = Window.partitionBy("_bkt").orderBy("_ord").rowsBetween(Window.unboundedPreceding, 0)
+    x = x.join(broadcast_if_small(offsets), on=[*groups, "_bkt"], how="left")
+    w_in = Window.partitionBy(*groups, "_bkt").orderBy("_ord").rowsBetween(Window.unboundedPreceding, 0)
     for v in value_cols:
         x = x.withColumn(v + suffix, F.col(f"_o_{v}") + F.sum(v).over(w_in))
     return x.drop("_ord", "_bkt", *[f"_o_{v}" for v in value_cols])
@@ -60,3 +63,22 @@ def global_row_number(df: DataFrame, order_col: str, out_col: str, buckets: int
     x = df.withColumn("_one", F.lit(1).cast("bigint"))
     x = prefix_sums(x, order_col, ["_one"], buckets=buckets)
     return x.withColumnRenamed("_one_cum", out_col).drop("_one")
+
+
+def top_k_per_group(
+    df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int, salt_buckets: int = 64,
+    salt_cols: Sequence[str] | None = None,
+) -> DataFrame:
+    """The first ``k`` rows of each group under ``order`` (a total order), with ``_rank`` 1..k.
+
+    Two phases: rows are spread over salt buckets inside each group and each
+    bucket keeps its own first k; only those survivors (at most k per bucket)
+    meet in the per-group ranking. A huge group is therefore never one task.
+    """
+    groups = list(group_cols)
+    salt_src = [F.col(c) for c in (salt_cols or df.columns)]
+    x = df.withColumn("_salt", F.pmod(F.xxhash64(*salt_src), F.lit(salt_buckets)))
+    local = x.withColumn("_r", F.row_number().over(Window.partitionBy(*groups, "_salt").orderBy(*order)))
+    survivors = local.where(F.col("_r") <= k).drop("_r", "_salt")
+    ranked = survivors.withColumn("_rank", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+    return ranked.where(F.col("_rank") <= k)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,9 @@ def daily_and_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     """The daily district rain table and the clean records, from the raw tables."""
     daily = rd.daily_rain_features(read_table(spark, data_dir, "gauge_readings"), read_table(spark, data_dir, "gauge_stations"))
     records = rc.clean_flood_records(read_table(spark, data_dir, "trace_records"))
-    return daily, records
+    # Both are read several times by the panel; the daily table holds one row per
+    # district and day and the records are the rare positives, so keeping them is cheap.
+    return daily.persist(StorageLevel.MEMORY_AND_DISK), records.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def panel_full(spark: SparkSession, data_dir: str) -> DataFrame:
