@@ -26,12 +26,14 @@ def prefix_sums(
     descending: bool = False,
     buckets: int = 64,
     suffix: str = "_cum",
+    tie_cols: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``<value><suffix>`` = running total of each value over rows ordered by ``order_col``.
 
-    Within each group of ``group_cols``, ``order_col`` must be unique (aggregate
-    ties first) and non-null. Totals include the current row. With
-    ``descending`` the running total starts at the largest value.
+    Within each group of ``group_cols``, (``order_col``, ``tie_cols``) must be
+    unique (aggregate ties first) and non-null. Totals include the current row.
+    With ``descending`` the running total starts at the largest value; tie
+    columns always sort ascending.
     """
     groups = list(group_cols)
     sign = -1.0 if descending else 1.0
@@ -52,7 +54,9 @@ def prefix_sums(
         *groups, "_bkt", *[F.coalesce(F.sum(f"_t_{v}").over(w_b), F.lit(0)).alias(f"_o_{v}") for v in value_cols]
     )
     x = x.join(broadcast_if_small(offsets), on=[*groups, "_bkt"], how="left")
-    w_in = Window.partitionBy(*groups, "_bkt").orderBy("_ord").rowsBetween(Window.unboundedPreceding, 0)
+    primary = F.col(order_col).desc() if descending else F.col(order_col).asc()
+    w_in = Window.partitionBy(*groups, "_bkt").orderBy(primary, *[F.col(c).asc() for c in tie_cols])
+    w_in = w_in.rowsBetween(Window.unboundedPreceding, 0)
     for v in value_cols:
         x = x.withColumn(v + suffix, F.col(f"_o_{v}") + F.sum(v).over(w_in))
     return x.drop("_ord", "_bkt", *[f"_o_{v}" for v in value_cols])
