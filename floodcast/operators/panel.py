@@ -85,10 +85,18 @@ def district_prior(cand: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def build_panel_full(
-    daily: DataFrame, records: DataFrame, min_mm: float = MIN_CANDIDATE_MM, months: Iterable[int] | None = None
+    daily: DataFrame,
+    records: DataFrame,
+    min_mm: float = MIN_CANDIDATE_MM,
+    months: Iterable[int] | None = None,
+    zones: DataFrame | None = None,
 ) -> DataFrame:
-    """The panel with helper columns: records (same-day count), prior_rows, gu_prior, zones_in_gu."""
-    zones = flood_zones(records).select("adm_cd", "gu", "dong_label", "gu_code")
+    """The panel with helper columns: records (same-day count), prior_rows, gu_prior, zones_in_gu.
+
+    ``zones`` defaults to the zone table of ``records``; an incremental refresh
+    passes the zone table of all records while ``records`` holds a subset.
+    """
+    zones = (zones if zones is not None else flood_zones(records)).select("adm_cd", "gu", "dong_label", "gu_code")
     cand = candidate_days(daily, records, min_mm, months).select("gu", "date")
 
     # District-level inputs stay at (gu, date) grain until the fan-out.
