@@ -25,9 +25,20 @@ DISTRICT_SUFFIX = "구"
 # Trailing windows of the daily table, in days.
 WINDOW_DAYS: tuple[int, ...] = (1, 3, 7, 14, 30)
 
-# Exact sums: amounts carry at most a few decimals, so summing as decimal makes
-# totals independent of row order; results are cast back to double.
-SUM_TYPE = "decimal(38,6)"
+# Exact sums: amounts are summed as whole micro-millimetres in 64-bit integers,
+# which is exact for amounts with up to six decimals, independent of row order
+# and much cheaper than wide decimals; results are turned back into mm.
+UNITS_PER_MM = 1_000_000
+
+
+def to_units(c: Column) -> Column:
+    """Amount in mm -> whole micro-millimetres (bigint)."""
+    return F.round(c.cast("double") * UNITS_PER_MM).cast("bigint")
+
+
+def from_units(c: Column) -> Column:
+    """Whole micro-millimetres -> mm (double)."""
+    return c.cast("double") / UNITS_PER_MM
 
 DAILY_COLUMNS = (
     "gu",
@@ -145,9 +156,9 @@ def with_intensity(rows: DataFrame, key: str, preceding: int = 5) -> DataFrame:
     Order is (dt, file_name, line_no) across days and gaps; exact copies share
     those keys and their amount, so ties do not change the sum.
     """
-    x = rows.withColumn("_amt", F.col("rain10").cast(SUM_TYPE))
+    x = rows.withColumn("_amt", to_units(F.col("rain10")))
     x = trailing_rows_sum(x, [key], ["dt", "file_name", "line_no"], "_amt", "_roll", preceding=preceding)
-    return x.withColumn("roll60", F.col("_roll").cast("double")).drop("_roll")
+    return x.withColumn("roll60", from_units(F.col("_roll"))).drop("_roll")
 
 
 def densify_days(daily: DataFrame, key: str, value_cols: Sequence[str]) -> DataFrame:
@@ -162,11 +173,11 @@ def trailing_day_sums(dense: DataFrame, key: str, value: str, windows: Sequence[
     """rain_<N>d = sum of ``value`` over days t-N+1..t; rain_ante7 = days t-7..t-1 (0 at the start)."""
     day = F.unix_date(F.col("date"))
     w = Window.partitionBy(key).orderBy(day)
-    v = F.col(value).cast(SUM_TYPE)
+    v = to_units(F.col(value))
     out = dense
     for n in windows:
-        out = out.withColumn(f"rain_{n}d", F.sum(v).over(w.rangeBetween(-(n - 1), 0)).cast("double"))
-    out = out.withColumn("rain_ante7", F.coalesce(F.sum(v).over(w.rangeBetween(-7, -1)).cast("double"), F.lit(0.0)))
+        out = out.withColumn(f"rain_{n}d", from_units(F.sum(v).over(w.rangeBetween(-(n - 1), 0))))
+    out = out.withColumn("rain_ante7", F.coalesce(from_units(F.sum(v).over(w.rangeBetween(-7, -1))), F.lit(0.0)))
     return out
 
 
@@ -179,7 +190,7 @@ def daily_rain_features(readings: DataFrame, stations: DataFrame, windows: Seque
     """
     rows = with_intensity(office_rows(readings, stations), "gu")
     daily = rows.groupBy("gu", "date").agg(
-        F.sum("_amt").cast("double").alias("rain_day"),
+        from_units(F.sum("_amt")).alias("rain_day"),
         F.max("rain10").alias("rain_max10"),
         F.max("roll60").alias("rain_max60"),
     )
@@ -203,7 +214,7 @@ def gauge_peak_intensity(readings: DataFrame) -> DataFrame:
     )
     rows = with_intensity(rows, "station")
     return rows.groupBy("station", "date").agg(
-        F.sum("_amt").cast("double").alias("total"),
+        from_units(F.sum("_amt")).alias("total"),
         F.max("rain10").alias("max10"),
         F.max("roll60").alias("max60"),
         F.count(F.lit(1)).alias("rows"),
@@ -287,7 +298,7 @@ def monthly_rain_summary(daily: DataFrame) -> DataFrame:
     return (
         daily.groupBy("gu", F.year("date").alias("year"), F.month("date").alias("month"))
         .agg(
-            F.sum(F.col("rain_day").cast(SUM_TYPE)).cast("double").alias("total_mm"),
+            from_units(F.sum(to_units(F.col("rain_day")))).alias("total_mm"),
             F.max("rain_day").alias("max_day_mm"),
             F.count_if(F.col("rain_day") >= 1.0).alias("rainy_days"),
             F.max("rain_max60").alias("max60_mm"),

@@ -56,7 +56,7 @@ def stream_daily_rain(
         all_rows = spark.read.parquet(landed).where(F.col("gu").isin(touched)).drop("batch_id")
         with_roll = rd.with_intensity(all_rows, "gu")
         day = with_roll.groupBy("gu", "date").agg(
-            F.sum("_amt").cast("double").alias("rain_day"),
+            rd.from_units(F.sum("_amt")).alias("rain_day"),
             F.max("rain10").alias("rain_max10"),
             F.max("roll60").alias("rain_max60"),
         )
