@@ -109,21 +109,6 @@ def bins_column(edges: Sequence[Sequence[float]], x_col: str = "x") -> Column:
     return F.array(*parts)
 
 
-def _node_step(node: Column, feat: Sequence[int], thr_bin: Sequence[int], bins: Column) -> Column:
-    f_arr = F.array(*[F.lit(int(v)) for v in feat])
-    t_arr = F.array(*[F.lit(int(v)) for v in thr_bin])
-    f = F.element_at(f_arr, node + 1)
-    go_left = F.element_at(bins, f + 1) <= F.element_at(t_arr, node + 1)
-    return F.when(f >= 0, F.when(go_left, node * 2 + 1).otherwise(node * 2 + 2)).otherwise(node)
-
-
-def _route(feat: Sequence[int], thr_bin: Sequence[int], bins: Column, levels: int) -> Column:
-    node = F.lit(0)
-    for _ in range(levels):
-        node = _node_step(node, feat, thr_bin, bins)
-    return node
-
-
 HIST_SCHEMA = "m int, n int, j int, k int, g double, h double, c long"
 
 
@@ -281,6 +266,7 @@ def fit_forests(
     mono = np.asarray(list(monotone) + [0] * (n_features - len(monotone)), dtype=int)[:n_features]
     nbins = [len(e) + 1 for e in edges]
 
+    stale: list[DataFrame] = []
     for it in range(params.max_iter):
         feat = [[-1] * NN for _ in range(M)]
         thr_bin = [[0] * NN for _ in range(M)]
@@ -296,6 +282,8 @@ def fit_forests(
             if not any(open_nodes):
                 break
             hist = _histograms(state, feat, thr_bin, level, open_nodes, M, nbins).toPandas()
+            while stale:
+                stale.pop().unpersist()
             new_open = [set() for _ in range(M)]
             candidates = []
             for (m, n), grp in hist.groupby(["m", "n"]):
@@ -343,12 +331,16 @@ def fit_forests(
         nxt = _advance(state, feat, thr_bin, values, D)
         if checkpoint_every and (it + 1) % checkpoint_every == 0:
             nxt = nxt.checkpoint(eager=True)
+            state.unpersist()
         else:
+            # Cached lazily: the next tree's first histogram job fills the cache,
+            # so a tree costs one job per level and no extra pass.
             nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-            nxt.count()
-        state.unpersist()
+            stale.append(state)
         state = nxt
     state.unpersist()
+    for df in stale:
+        df.unpersist()
     return forests
 
 
