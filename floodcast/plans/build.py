@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodcast.operators import panel as pn
+from floodcast.operators import readings as rd
 from floodcast.operators import records as rc
 from floodcast.operators import zones as zn
 from floodcast.plans.model import output_root
 from floodcast.plans.panel import daily_and_records
+from floodcast.sources.tables import read_table
 from floodcast.sources.versioned import commit_version, latest_version
 
 TABLES = ("daily", "records", "panel", "zones", "static", "edges")
@@ -34,6 +36,16 @@ def write_dataset(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     rc.flood_zones(records).select("adm_cd", "gu", "dong_label", "gu_code").write.mode("overwrite").parquet(f"{root}/zones")
     zn.zone_static_table(records).write.mode("overwrite").parquet(f"{root}/static")
     zn.zone_adjacency_edges(records).write.mode("overwrite").parquet(f"{root}/edges")
+    # Reports of the run: rows dropped for unreadable times, records set aside
+    # per reason and codes repaired, quarantined records, panel size per year.
+    readings = read_table(spark, data_dir, "gauge_readings")
+    stations = read_table(spark, data_dir, "gauge_stations")
+    raw = read_table(spark, data_dir, "trace_records")
+    rd.dropped_for_bad_time(readings, stations).write.mode("overwrite").parquet(f"{root}/reports/bad_time")
+    rc.repair_count(raw).write.mode("overwrite").parquet(f"{root}/reports/record_counts")
+    rc.record_quarantine(raw).write.mode("overwrite").parquet(f"{root}/quarantine")
+    pn.panel_year_summary(spark.read.parquet(f"{root}/panel")).write.mode("overwrite").parquet(f"{root}/reports/panel_years")
+    pn.history_snapshot(spark.read.parquet(f"{root}/panel")).write.mode("overwrite").parquet(f"{root}/snapshot")
     commit_version(spark, out_dir, version)
     return root
 

@@ -74,6 +74,16 @@ def score_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return sc.score_requests(_requests(spark, data_dir), snapshot, model)
 
 
+def write_scored_requests(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write scored rows, rejected rows and counts per reject reason; returns the counts."""
+    out = score_request_batch(spark, data_dir).persist()
+    out.where(F.col("reject_reason").isNull()).write.mode("overwrite").parquet(f"{out_dir}/scored")
+    out.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    counts = out.groupBy("reject_reason").agg(F.count(F.lit(1)).alias("requests"))
+    counts.write.mode("overwrite").parquet(f"{out_dir}/reject_counts")
+    return spark.read.parquet(f"{out_dir}/reject_counts")
+
+
 def absolute_risk_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Absolute band of each accepted request's probability."""
     scored = score_request_batch(spark, data_dir).where(F.col("reject_reason").isNull())
