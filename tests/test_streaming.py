@@ -33,3 +33,39 @@ def test_record_merge_is_idempotent_and_equals_full_clean(spark, sf_mid, scratch
     inc.merge_records(spark, second, table)
     again = inc.merge_records(spark, second, table)
     assert _rows(again) == _rows(rc.clean_flood_records(raw))
+
+
+def _close_rows(a, b):
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        for u, v in zip(x, y):
+            if isinstance(u, float) and isinstance(v, float):
+                if abs(u - v) > 1e-9:
+                    return False
+            elif u != v:
+                return False
+    return True
+
+
+def test_reading_stream_in_shuffled_files_equals_batch(spark, sf_small, scratch):
+    from floodcast.operators import readings as rd
+
+    readings = spark.read.parquet(f"{sf_small}/gauge_readings.parquet")
+    stations = spark.read.parquet(f"{sf_small}/gauge_stations.parquet")
+    src = os.path.join(scratch, "src")
+    # Rows spread over files in hash order, so late rows of a gauge arrive after its later times.
+    readings.repartition(5, F.xxhash64("file_name", "line_no")).write.parquet(src)
+    stream = spark.readStream.schema(readings.schema).option("maxFilesPerTrigger", 2).parquet(src)
+    got = st.stream_daily_rain(spark, stream, stations, os.path.join(scratch, "out"), os.path.join(scratch, "ck"))
+    assert _close_rows(_rows(got.select(*rd.DAILY_COLUMNS)), _rows(rd.daily_rain_features(readings, stations)))
+
+
+def test_incremental_panel_equals_full_build(spark, sf_small, scratch):
+    from floodcast.plans import panel, streaming
+
+    cols = ["adm_cd", "date", "rain_day", "rain_7d", "y", "hist_flood_cnt_prior", "days_since_last_flood",
+            "prev_year_same_month_cnt", "hist_flood_rate_prior", "neighbor_gu_flood_prior"]
+    full = _rows(panel.build_risk_panel(spark, sf_small).select(*cols))
+    refreshed = _rows(streaming.panel_incremental_refresh(spark, sf_small).select(*cols))
+    assert _close_rows(refreshed, full)
