@@ -110,6 +110,10 @@ def bins_column(edges: Sequence[Sequence[float]], x_col: str = "x") -> Column:
 
 
 HIST_SCHEMA = "m int, n int, j int, k int, g double, h double, c long"
+# Rows per training partition, and the partition count up to which partial
+# histograms are summed on the driver instead of through a shuffle.
+ROWS_PER_PARTITION = 100_000
+DIRECT_REDUCE_PARTITIONS = 16
 
 
 def _batch_arrays(pdf):
@@ -132,8 +136,13 @@ def _route_np(b: np.ndarray, feat: Sequence[int], thr_bin: Sequence[int], levels
     return node
 
 
-def _histograms(state: DataFrame, feat, thr_bin, level, open_nodes, M, nbins) -> DataFrame:
-    """Per-partition histograms in numpy, then one partial-aggregating sum across partitions."""
+def _histograms(state: DataFrame, feat, thr_bin, level, open_nodes, M, nbins, direct: bool) -> pd.DataFrame:
+    """Per-partition histograms in numpy, then summed across partitions.
+
+    With few partitions (``direct``) the partial histograms are summed on the
+    driver (at most a few partitions' worth of rows); otherwise one
+    partial-aggregating shuffle sums them and only the totals are collected.
+    """
     active = [m for m in range(M) if open_nodes[m]]
     n_feat = len(nbins)
     width = max(nbins)
@@ -191,9 +200,14 @@ def _histograms(state: DataFrame, feat, thr_bin, level, open_nodes, M, nbins) ->
             yield pd.concat(out, ignore_index=True)
 
     partial = state.mapInPandas(build, HIST_SCHEMA)
+    if direct:
+        pdf = partial.toPandas()
+        if len(pdf) == 0:
+            return pdf
+        return pdf.groupby(["m", "n", "j", "k"], as_index=False)[["g", "h", "c"]].sum()
     return partial.groupBy("m", "n", "j", "k").agg(
         F.sum("g").alias("g"), F.sum("h").alias("h"), F.sum("c").alias("c")
-    )
+    ).toPandas()
 
 
 def _advance(state: DataFrame, feat, thr_bin, values, depth) -> DataFrame:
@@ -260,7 +274,12 @@ def fit_forests(
         wy, ww = float(sums[f"wy{m}"] or 0.0), float(sums[f"w{m}"] or 0.0)
         p = min(max(wy / ww if ww > 0 else 0.5, 1e-12), 1 - 1e-12)
         baselines.append(math.log(p / (1 - p)))
-    state = base.withColumn("margin", F.array(*[F.lit(b) for b in baselines])).persist(StorageLevel.MEMORY_AND_DISK)
+    # Partitions follow the row count (about ROWS_PER_PARTITION each): small
+    # inputs train in few tasks, large ones spread over the cluster.
+    n_rows = base.count()
+    parts = max(1, min(base.rdd.getNumPartitions(), math.ceil(n_rows / ROWS_PER_PARTITION)))
+    state = base.coalesce(parts).withColumn("margin", F.array(*[F.lit(b) for b in baselines]))
+    state = state.persist(StorageLevel.MEMORY_AND_DISK)
     state.count()
     forests = [Forest(baseline=baselines[m], depth=D) for m in range(M)]
     mono = np.asarray(list(monotone) + [0] * (n_features - len(monotone)), dtype=int)[:n_features]
@@ -281,7 +300,7 @@ def fit_forests(
         for level in range(D):
             if not any(open_nodes):
                 break
-            hist = _histograms(state, feat, thr_bin, level, open_nodes, M, nbins).toPandas()
+            hist = _histograms(state, feat, thr_bin, level, open_nodes, M, nbins, parts <= DIRECT_REDUCE_PARTITIONS)
             while stale:
                 stale.pop().unpersist()
             new_open = [set() for _ in range(M)]

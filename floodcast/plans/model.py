@@ -397,7 +397,7 @@ def cv_average_precision(train: DataFrame, n_features: int, params: BoostParams)
     return float(val) if val is not None else 0.0
 
 
-def hyperparameter_search(spark: SparkSession, data_dir: str, trials: int = 40, seed: int = SEED, threads: int = 4) -> DataFrame:
+def hyperparameter_search(spark: SparkSession, data_dir: str, trials: int = 40, seed: int = SEED, threads: int = 8) -> DataFrame:
     """Seeded random search: one row per trial with its settings and mean cross-validated AP.
 
     Trials are independent driver-side loops of Spark jobs, so several run at
