@@ -27,7 +27,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 def with_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row DataFrame (a global aggregate) to every row of ``df``.
 
-    The one-row side is broadcast; its size is fixed by construction.
+    The one-row side is broadcast; its size is fixed by construction. Spark
+    plans this as a broadcast nested-loop join against that single row, which
+    streams the large side without any shuffle.
     """
     key = F.lit(1).alias("_one_row_key")
     joined = df.select("*", key).join(F.broadcast(one_row.select("*", key)), on="_one_row_key", how="inner")
