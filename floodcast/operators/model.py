@@ -8,7 +8,7 @@ The model travels to the executors inside the UDF closure (a few hundred KB).
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -186,7 +186,7 @@ def raw_probability_udf(forest: Forest):
 
 
 def margin_expression(forest: Forest, x: Column) -> Column:
-    """The forest margin as a SQL expression (JVM path used to check the Arrow path)."""
+    """The forest margin as a SQL expression (a JVM-side scorer for small forests; large ones exceed codegen limits)."""
     total = F.lit(float(forest.baseline))
     for feat, thr, val in zip(forest.features, forest.thresholds, forest.values):
         f_arr = F.array(*[F.lit(int(v)) for v in feat])

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floodcast.functions.text import BUILDING_BUCKETS
-from floodcast.operators.joins import broadcast_if_small
 from floodcast.operators.records import flood_zones
 
 # Terrain placeholders of the static table (filled by an external source when available).

@@ -51,3 +51,13 @@ def test_model_round_trip(spark):
     back = model_from_df(model_to_df(spark, model))
     x = np.random.default_rng(2).random((20, 2)) * [100, 1]
     assert np.array_equal(model.probability(x), back.probability(x))
+
+
+def test_sql_margin_equals_arrow_margin(spark):
+    from floodcast.operators.model import margin_expression, margin_udf
+
+    df, _, _ = _data(spark, n=200)
+    forest = fit_forests(df, 2, [F.lit(True)], BoostParams(max_depth=2, max_iter=3, min_samples_leaf=10), [1, 0],
+                         checkpoint_every=0)[0]
+    rows = df.select(margin_expression(forest, F.col("x")).alias("a"), margin_udf(forest)(F.col("x")).alias("b")).collect()
+    assert max(abs(r["a"] - r["b"]) for r in rows) < 1e-12
