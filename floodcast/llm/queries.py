@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodcast.llm.common import checkpointed
+from floodcast.llm.language_id import identify_languages
 from floodcast.llm.line_dedup import drop_frequent_lines
 from floodcast.llm.mixing import mix_sources
+from floodcast.llm.pieces import decoder, encoder, row_key
 from floodcast.llm.simhash import near_duplicates
 from floodcast.sources.tables import read_table
 
 
+def tokenizer_file(name: str = "piece_bpe_32k.model") -> str:
+    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def word_count(text: Column) -> Column:
     """Runs of characters other than white space; 0 for a null text."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
@@ -45,3 +54,23 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("component").alias("component_id"),
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = identify_languages(docs.drop("lang"), docs.filter(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sampled piece ids of every document, and whether they decode to its text."""
+    model = tokenizer_file()
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = docs.withColumn("piece_ids", encoder(model)("text", row_key("doc_id")))
+    decoded = encoded.withColumn("decoded", decoder(model)("piece_ids"))
+    return decoded.select(
+        "doc_id", F.size("piece_ids").cast("bigint").alias("n_pieces"), "piece_ids",
+        F.sha2("decoded", 256).alias("decoded_sha256"), F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"),
+    )
