@@ -7,12 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floodcast.llm.ann import nearest_neighbours
 from floodcast.llm.common import checkpointed
 from floodcast.llm.language_id import identify_languages
 from floodcast.llm.line_dedup import drop_frequent_lines
 from floodcast.llm.mixing import mix_sources
 from floodcast.llm.pieces import decoder, encoder, row_key
 from floodcast.llm.simhash import near_duplicates
+from floodcast.llm.topk import exact_top_k
 from floodcast.sources.tables import read_table
 
 
@@ -74,3 +76,18 @@ def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.size("piece_ids").cast("bigint").alias("n_pieces"), "piece_ids",
         F.sha2("decoded", 256).alias("decoded_sha256"), F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"),
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector by Euclidean distance, found by the multi-index."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, F.col("vec_id") % 100 == 0, 10, vector_col="embedding")
+
+
+def highest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty highest inner products of every twentieth vector, on components in steps of 1/64."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < 2.0**20))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
+    steps = vectors.filter(finite).select("vec_id", whole.alias("vector"))
+    return exact_top_k(steps, F.col("vec_id") % 20 == 0, 20)
