@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodcast.llm.ann import nearest_neighbours
-from floodcast.llm.common import checkpointed
+from floodcast.llm.common import checkpointed, shared_dir
 from floodcast.llm.language_id import identify_languages
 from floodcast.llm.line_dedup import drop_frequent_lines
 from floodcast.llm.mixing import mix_sources
 from floodcast.llm.pieces import decoder, encoder, row_key
 from floodcast.llm.simhash import near_duplicates
 from floodcast.llm.topk import exact_top_k
+from floodcast.llm.url_filter import judge_urls
+from floodcast.llm.warc import read_archives, write_archives
 from floodcast.sources.tables import read_table
 
 
@@ -91,3 +94,24 @@ def highest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
     steps = vectors.filter(finite).select("vec_id", whole.alias("vector"))
     return exact_top_k(steps, F.col("vec_id") % 20 == 0, 20)
+
+
+#: Hosts and paths that are decided without a score.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each page, judged by its URL."""
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES).select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to WARC archives and read back from them."""
+    archives = f"{shared_dir(spark)}/archives-{uuid.uuid4()}"
+    write_archives(read_table(spark, data_dir, "pages"), archives)
+    found = read_archives(spark, archives)
+    page = lambda c: F.nullif(F.regexp_extract(c, r"^<urn:page:(-?\d*)>$", 1), F.lit("")).cast("bigint")
+    digest = F.when(F.col("record_type") == "revisit", F.regexp_extract("payload_digest", "^sha256:(.*)$", 1)).otherwise(F.sha2("payload", 256))
+    return found.select(
+        page("record_id").alias("page_id"), "payload_bytes", digest.alias("payload_digest"), "record_type", page("refers_to").alias("refers_to")
+    )
