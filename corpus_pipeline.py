@@ -17,7 +17,7 @@ from floodcast.llm.common import shared_dir
 from floodcast.llm.language_id import UNKNOWN, identify_languages
 from floodcast.llm.line_dedup import drop_frequent_lines
 from floodcast.llm.mixing import mix_sources
-from floodcast.llm.pieces import decoder, encoder, row_key
+from floodcast.llm.pieces import encode_texts, row_key
 from floodcast.llm.queries import prose_quality, tokenizer_file, word_count
 from floodcast.llm.simhash import near_duplicates
 from floodcast.sources.tables import read_table
@@ -49,10 +49,8 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document instead of its text, with a check that they decode to it."""
-    model = tokenizer_file()
-    encoded = docs.withColumn("piece_ids", encoder(model)("text", row_key("doc_id")))
-    lossless = decoder(model)("piece_ids").eqNullSafe(F.col("text"))
-    return encoded.select("doc_id", "lang", "source", "piece_ids", F.size("piece_ids").alias("n_pieces"), lossless.alias("lossless"))
+    encoded = encode_texts(docs.select("doc_id", "lang", "source", "text"), tokenizer_file(), row_key("doc_id"))
+    return encoded.withColumn("n_pieces", F.size("piece_ids"))
 
 
 STAGES = [

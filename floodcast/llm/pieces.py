@@ -17,15 +17,17 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
 SPACE = "▁"  # how the vocabulary writes a blank
 #: A word with its blank, cut after 64 characters; line ends and further blanks stand alone.
 WORD = re.compile(" ?[^ \n]{1,64}|[ \n]")
 CHUNK_CHARS = 1 << 20
-BATCH_WORDS = 300_000
+BATCH_WORDS, PART_ROWS = 120_000, 256
 
 
 def read_pieces(model_file: str) -> list[tuple[bytes | None, float | None]]:
@@ -175,48 +177,70 @@ def chunks(text: str) -> Iterator[str]:
     yield text[start:]
 
 
-def encoder(model_file: str, smoothing: float = 1.0):
-    """A function of (text, key) columns that gives piece ids, drawn with the long ``key`` as seed.
+def encode(vocabulary: Vocabulary, children: np.ndarray, texts: list[str | None], keys: list[int | None]) -> list[np.ndarray | None]:
+    """Piece ids of each text, drawn with its key as seed; None where either is missing."""
+    parts: list[list[np.ndarray]] = [[] for _ in texts]
+    words: list[str] = []
+    spans: list[tuple[int, int, int]] = []  # text, number of words, seed
+
+    def flush() -> None:
+        count = np.array([n for _, n, _ in spans])
+        seeds = np.repeat(np.array([k for _, _, k in spans], dtype=np.uint64), count)
+        places = np.arange(len(words), dtype=np.uint64) - np.repeat(np.cumsum(count) - count, count).astype(np.uint64)
+        ids, lengths = sample_words(vocabulary, children, words, seeds + places * np.uint64(0xD1342543DE82EF95))
+        ends = np.cumsum(lengths)[np.cumsum(count) - 1]
+        for (at, _, _), found in zip(spans, np.split(ids, ends[:-1])):
+            parts[at].append(found)
+        words.clear()
+        spans.clear()
+
+    for at, (text, key) in enumerate(zip(texts, keys)):
+        if text is None or key is None:
+            continue
+        for n, chunk in enumerate(chunks(text)):
+            found = WORD.findall(chunk)
+            words += found
+            spans.append((at, len(found), (key + n * 0x632BE59BD9B4E019) % 2**64))
+            if len(words) > BATCH_WORDS:
+                flush()
+    if words:
+        flush()
+    return [np.concatenate(p) if p else None for p in parts]
+
+
+def decode(table: list[bytes], ids: Iterable[int]) -> str:
+    """The text that the ids were drawn from; ``table`` has the bytes of each piece."""
+    return b"".join(map(table.__getitem__, ids))[1:].decode("utf-8")
 
-    The ids decode to the text exactly, whatever it holds: characters that the
-    vocabulary lacks become bytes. An empty text gives the piece of one blank, a null
-    text or key gives null. ``smoothing`` below 1 draws rarer segmentations more often.
+
+def encode_texts(docs: DataFrame, model_file: str, key: Column, text_col: str = "text", smoothing: float = 1.0) -> DataFrame:
+    """The other columns of ``docs`` with ``piece_ids`` and ``lossless`` in place of the text.
+
+    ``key`` is a long that seeds the draw: rows with one key and text get the same pieces. The ids
+    decode to the text exactly, whatever it holds: characters that the vocabulary lacks become
+    bytes. ``lossless`` says that this was tried and held. An empty text is the piece of one
+    blank; a null text or key gives null in both. ``smoothing`` below 1 draws rarer
+    segmentations more often. Tasks pass rows on in small parts, so their memory stays small.
     """
-    vocabulary = Vocabulary(read_pieces(model_file), smoothing)
+    pieces = read_pieces(model_file)
+    vocabulary, table = Vocabulary(pieces, smoothing), [data or b"" for data, _ in pieces]
+    others = [c for c in docs.columns if c not in (text_col, "piece_ids", "lossless")]
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         children = vocabulary.children()
-        for texts, keys in batches:
-            parts: list[list[np.ndarray]] = [[] for _ in texts]
-            words: list[str] = []
-            spans: list[tuple[int, int, int]] = []  # document, number of words, seed
-
-            def flush() -> None:
-                count = np.array([n for _, n, _ in spans])
-                seeds = np.repeat(np.array([k for _, _, k in spans], dtype=np.uint64), count)
-                places = np.arange(len(words), dtype=np.uint64) - np.repeat(np.cumsum(count) - count, count).astype(np.uint64)
-                ids, lengths = sample_words(vocabulary, children, words, seeds + places * np.uint64(0xD1342543DE82EF95))
-                ends = np.cumsum(lengths)[np.cumsum(count) - 1]
-                for (doc, _, _), found in zip(spans, np.split(ids, ends[:-1])):
-                    parts[doc].append(found)
-                words.clear()
-                spans.clear()
-
-            for doc, (text, key) in enumerate(zip(texts, keys)):
-                if text is None or pd.isna(key):
-                    continue
-                for n, chunk in enumerate(chunks(text)):
-                    found = WORD.findall(chunk)
-                    words += found
-                    spans.append((doc, len(found), (int(key) + n * 0x632BE59BD9B4E019) % 2**64))
-                    if len(words) > BATCH_WORDS:
-                        flush()
-            if words:
-                flush()
-            yield pd.Series([np.concatenate(p) if p else None for p in parts], dtype=object)
+        for batch in batches:
+            for start in range(0, batch.num_rows, PART_ROWS):
+                part = batch.slice(start, PART_ROWS)
+                *columns, texts, keys = part.columns
+                texts = texts.to_pylist()
+                ids = encode(vocabulary, children, texts, keys.to_pylist())
+                held = [None if i is None else decode(table, i.tolist()) == t for i, t in zip(ids, texts)]
+                found = [pa.array(ids, pa.list_(pa.int32())), pa.array(held, pa.bool_())]
+                yield pa.RecordBatch.from_arrays([*columns, *found], [*others, "piece_ids", "lossless"])
 
-    return encode
+    rows = docs.select(*others, F.col(text_col).alias("__text"), key.cast("bigint").alias("__key"))
+    schema = StructType([*rows.schema.fields[:-2], StructField("piece_ids", ArrayType(IntegerType())), StructField("lossless", BooleanType())])
+    return rows.mapInArrow(encode_batches, schema)
 
 
 def decoder(model_file: str):
@@ -224,11 +248,10 @@ def decoder(model_file: str):
     table = [data or b"" for data, _ in read_pieces(model_file)]
 
     @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for ids in batches:
-            yield ids.map(lambda x: None if x is None else b"".join(map(table.__getitem__, x.tolist()))[1:].decode("utf-8"))
+    def decode_column(ids: pd.Series) -> pd.Series:
+        return ids.map(lambda x: None if x is None else decode(table, x.tolist()))
 
-    return decode
+    return decode_column
 
 
 def row_key(*columns: str | Column, seed: int = 0) -> Column:

@@ -13,7 +13,7 @@ from floodcast.llm.common import checkpointed, shared_dir
 from floodcast.llm.language_id import identify_languages
 from floodcast.llm.line_dedup import drop_frequent_lines
 from floodcast.llm.mixing import mix_sources
-from floodcast.llm.pieces import decoder, encoder, row_key
+from floodcast.llm.pieces import encode_texts, row_key
 from floodcast.llm.simhash import near_duplicates
 from floodcast.llm.topk import exact_top_k
 from floodcast.llm.url_filter import judge_urls
@@ -71,14 +71,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampled piece ids of every document, and whether they decode to its text."""
-    model = tokenizer_file()
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = docs.withColumn("piece_ids", encoder(model)("text", row_key("doc_id")))
-    decoded = encoded.withColumn("decoded", decoder(model)("piece_ids"))
-    return decoded.select(
-        "doc_id", F.size("piece_ids").cast("bigint").alias("n_pieces"), "piece_ids",
-        F.sha2("decoded", 256).alias("decoded_sha256"), F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"),
-    )
+    encoded = encode_texts(docs, tokenizer_file(), row_key("doc_id"))
+    return encoded.select("doc_id", F.size("piece_ids").cast("bigint").alias("n_pieces"), "piece_ids", "lossless")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
