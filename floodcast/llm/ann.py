@@ -100,7 +100,7 @@ def nearest_neighbours(
     lengths = np.bincount([len(v) for v in sample] or [0])
     width = int(lengths.argmax())
     valid = valid.filter(F.size("vector") == width)
-    rows = np.array([v for v in sample if len(v) == width]).reshape(-1, width)
+    rows = np.array([v for v in sample if len(v) == width])
     if not len(rows):
         return valid.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias("vec_id"), F.lit(0.0).alias("score"))
     index = MultiIndex(k_means(rows[:, : width // 2], CENTROIDS), k_means(rows[:, width // 2 :], CENTROIDS))
