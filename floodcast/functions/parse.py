@@ -39,8 +39,8 @@ def strict_ymd(c: Column) -> Column:
 
 
 def digits_code(c: Column) -> Column:
-    """A code made only of digits as a bigint, else null (empty, words, mixed)."""
-    return F.when(c.rlike(r"^[0-9]{1,18}$"), c.cast("bigint"))
+    """A code made only of digits as a bigint, else null (empty, words, mixed, too large for a bigint)."""
+    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("bigint"))
 
 
 def iso_year(d: Column) -> Column:

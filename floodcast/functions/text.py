@@ -35,8 +35,9 @@ def clean_text(c: Column) -> Column:
 
 
 def finite_number(c: Column) -> Column:
-    """The text as a finite double when it is a plain decimal number, else null."""
-    return F.when(c.rlike(FINITE_NUMBER_PATTERN), c.try_cast("double"))
+    """The text as a finite double when it is a plain decimal number, else null (so is ``1e999``)."""
+    value = F.when(c.rlike(FINITE_NUMBER_PATTERN), c.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def normalise_distinct(

@@ -1,16 +1,13 @@
 """Weighted, monotone-constrained gradient-boosted trees on Spark DataFrames.
 
 Training is histogram based and level-wise. Each feature is cut once into at
-most ``max_bins`` bins (approximate quantiles of the training rows). For every
-tree level one Spark aggregation sums gradient, hessian and row count per
-(model, node, feature, bin); only those histograms reach the driver, which
-picks the splits (as the all-reduce step of distributed boosting libraries
-does) and broadcasts them back as literal arrays. Rows never leave their
-partitions: node routing and margin updates are SQL array expressions.
+most ``max_bins`` bins (approximate quantiles of the training rows). Spark merges
+the rows that are equal in bins, label and weight, which changes no sum of a fit, and
+each fit (of a fold, of a trial of a search, of the final model) runs whole inside one
+task on that small table. So many fits run side by side, with one Spark job for all.
 
-Several models train in lockstep on one pass over the data: each row carries
-a membership mask (for example "fold != m" for cross-validation), so k fold
-models cost the same number of Spark jobs as one.
+The merged table is bounded by ``FIT_ROWS``. Beyond it, rows are drawn by a hash
+within each class and weigh accordingly more.
 
 Monotone constraints (+1 on a feature) follow the bound-propagation scheme:
 a split on a constrained feature is kept only when the left value does not
@@ -29,7 +26,6 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -109,296 +105,160 @@ def bins_column(edges: Sequence[Sequence[float]], x_col: str = "x") -> Column:
     return F.array(*parts)
 
 
-HIST_SCHEMA = "m int, n int, j int, k int, g double, h double, c long"
-# Rows per training partition, and the partition count up to which partial
-# histograms are summed on the driver instead of through a shuffle.
-ROWS_PER_PARTITION = 100_000
-DIRECT_REDUCE_PARTITIONS = 16
+# Merged training rows that one fit reads at most.
+FIT_ROWS = 400_000
+FOREST = (
+    "fit int, quality double, baseline double, "
+    "features array<array<int>>, thresholds array<array<double>>, values array<array<double>>"
+)
 
 
-def _batch_arrays(pdf):
-    b = np.vstack([np.asarray(v, dtype=np.int64) for v in pdf["b"]])
-    mask = np.vstack([np.asarray(v, dtype=bool) for v in pdf["mask"]])
-    margin = np.vstack([np.asarray(v, dtype=float) for v in pdf["margin"]])
-    return b, mask, margin
-
-
-def _route_np(b: np.ndarray, feat: Sequence[int], thr_bin: Sequence[int], levels: int) -> np.ndarray:
-    f = np.asarray(feat, dtype=np.int64)
-    t = np.asarray(thr_bin, dtype=np.int64)
-    rows = np.arange(b.shape[0])
-    node = np.zeros(b.shape[0], dtype=np.int64)
-    for _ in range(levels):
-        fn = f[node]
-        split = fn >= 0
-        left = b[rows, np.where(split, fn, 0)] <= t[node]
-        node = np.where(split, np.where(left, 2 * node + 1, 2 * node + 2), node)
-    return node
+@dataclass
+class BinnedRows:
+    """Merged training rows: bins, label, weight and number of each, and which fits may train on it."""
 
+    bins: np.ndarray
+    y: np.ndarray
+    weight: np.ndarray
+    count: np.ndarray
+    member: np.ndarray
+    edges: list[list[float]]
 
-def _histograms(state: DataFrame, feat, thr_bin, level, open_nodes, M, nbins, direct: bool) -> pd.DataFrame:
-    """Per-partition histograms in numpy, then summed across partitions.
 
-    With few partitions (``direct``) the partial histograms are summed on the
-    driver (at most a few partitions' worth of rows); otherwise one
-    partial-aggregating shuffle sums them and only the totals are collected.
+def binned_rows(data: DataFrame, n_features: int, masks: Sequence[Column], max_bins: int, edges=None) -> BinnedRows:
+    """The rows of ``data`` (x, y, weight) merged by bins; ``member[:, m]`` tells whether ``masks[m]`` holds."""
+    if edges is None:
+        edges = bin_edges(data, n_features, max_bins)
+    merged = (
+        data.select(
+            bins_column(edges).alias("b"), F.col("y").cast("int").alias("y"), F.col("weight").cast("double").alias("w"),
+            F.array(*[F.coalesce(m.cast("boolean"), F.lit(False)) for m in masks]).alias("m"),
+        )
+        .groupBy("b", "y", "w", "m").agg(F.count("*").alias("n")).checkpoint()
+    )
+    sizes = {r["y"]: r["count"] for r in merged.groupBy("y").count().collect()}
+    share = {y: min(1.0, FIT_ROWS / len(sizes) / n) for y, n in sizes.items()}
+    kept = F.lit(False)
+    for y, part in share.items():
+        kept = kept | ((F.col("y") == y) & (F.pmod(F.xxhash64("b", "w", "m"), F.lit(1_000_000)) < part * 1_000_000))
+    rows = merged.where(kept).toPandas()
+    bins = np.array(rows["b"].tolist(), dtype=np.int32).reshape(len(rows), n_features)
+    member = np.array(rows["m"].tolist(), dtype=bool).reshape(len(rows), len(masks))
+    y = rows["y"].to_numpy(dtype=float)
+    order = np.lexsort((*member.T, *bins.T, rows["w"], y))  # the same sums in every run
+    count = rows["n"].to_numpy(dtype=float) / np.array([share[int(v)] for v in y] or [1.0])
+    return BinnedRows(bins[order], y[order], (rows["w"].to_numpy() * count)[order], count[order], member[order], edges)
+
+
+def average_precision(y: np.ndarray, score: np.ndarray, count: np.ndarray) -> float:
+    """Area under the precision-recall steps; rows with equal scores enter together, 0 without positives."""
+    _, level = np.unique(-score, return_inverse=True)
+    positives = np.bincount(level, weights=count * y)
+    precision = np.cumsum(positives) / np.maximum(np.cumsum(np.bincount(level, weights=count)), 1e-300)
+    return float((positives * precision).sum() / positives.sum()) if positives.sum() > 0 else 0.0
+
+
+def fit_forest(rows: BinnedRows, member: np.ndarray, params: BoostParams, monotone: Sequence[int]) -> tuple[Forest, np.ndarray]:
+    """A forest fitted to the rows marked by ``member``, and its margin on all rows."""
+    n, d = rows.bins.shape
+    depth, lam = params.max_depth, params.l2
+    width = max((len(e) for e in rows.edges), default=0) + 1
+    cells = rows.bins + np.arange(d, dtype=np.int32) * width
+    rising = np.asarray([*monotone, *[0] * d][:d])[None, :, None] > 0
+    weight, count = rows.weight * member, rows.count * member
+    rate = min(max(float((weight * rows.y).sum() / weight.sum()) if weight.sum() > 0 else 0.5, 1e-12), 1 - 1e-12)
+    forest = Forest(baseline=math.log(rate / (1 - rate)), depth=depth)
+    margin, used = np.full(n, forest.baseline), np.flatnonzero(member)
+
+    def sums(values: np.ndarray, where: np.ndarray, which: np.ndarray, nodes: int) -> np.ndarray:
+        return np.bincount(where, weights=np.repeat(values[which], d), minlength=nodes * d * width).reshape(nodes, d, width)
+
+    for _ in range(params.max_iter):
+        p = sigmoid(margin)
+        g, h = weight * (p - rows.y), weight * p * (1 - p)
+        feature, cut, threshold = np.full(n_nodes(depth), -1), np.zeros(n_nodes(depth), int), np.zeros(n_nodes(depth))
+        low, high = np.full(n_nodes(depth), -np.inf), np.full(n_nodes(depth), np.inf)
+        value = np.zeros(n_nodes(depth))
+        value[0] = -g.sum() / (h.sum() + lam)
+        node, opened, leaves = np.zeros(n, int), np.array([0]), 1
+        for level in range(depth):
+            slot = np.full(n_nodes(depth), -1)
+            slot[opened] = np.arange(len(opened))
+            which = used[slot[node[used]] >= 0]
+            where = (slot[node[which]][:, None] * (d * width) + cells[which]).ravel()
+            gs, hs, cs = (sums(v, where, which, len(opened)) for v in (g, h, count))
+            gl, hl, cl = (np.cumsum(v, axis=2) for v in (gs, hs, cs))
+            gr, hr, cr = gl[:, :, -1:] - gl, hl[:, :, -1:] - hl, cl[:, :, -1:] - cl
+            lo, hi = low[opened][:, None, None], high[opened][:, None, None]
+            wl, wr = np.clip(-gl / (hl + lam), lo, hi), np.clip(-gr / (hr + lam), lo, hi)
+            loss = lambda gv, hv, w: gv * w + 0.5 * (hv + lam) * w * w
+            own = np.clip(-(gl[:, :, -1:]) / (hl[:, :, -1:] + lam), lo, hi)
+            gain = loss(gl[:, :, -1:], hl[:, :, -1:], own) - loss(gl, hl, wl) - loss(gr, hr, wr)
+            valid = (cl >= params.min_samples_leaf) & (cr >= params.min_samples_leaf) & (~rising | (wl <= wr))
+            gain = np.where(valid, gain, -np.inf).reshape(len(opened), -1)
+            best = gain.argmax(axis=1)
+            children = []
+            for i in np.argsort(-gain[np.arange(len(opened)), best], kind="stable"):
+                if gain[i, best[i]] <= params.min_gain or leaves >= params.max_leaf_nodes:
+                    break
+                at, (j, b) = opened[i], divmod(int(best[i]), width)
+                feature[at], cut[at], threshold[at] = j, b, rows.edges[j][b]
+                left, right = 2 * at + 1, 2 * at + 2
+                value[left], value[right] = wl[i, j, b], wr[i, j, b]
+                middle = 0.5 * (wl[i, j, b] + wr[i, j, b])
+                low[left], high[left] = low[at], middle if rising[0, j, 0] else high[at]
+                low[right], high[right] = middle if rising[0, j, 0] else low[at], high[at]
+                leaves += 1
+                children += [left, right]
+            if not children:
+                break
+            split = feature[node] >= 0
+            goes_left = rows.bins[np.arange(n), np.where(split, feature[node], 0)] <= cut[node]
+            node = np.where(split, np.where(goes_left, 2 * node + 1, 2 * node + 2), node)
+            opened = np.array(sorted(children))
+        # A leaf's value stays within the bounds of its node, so leaves to the right are never lower.
+        value = params.learning_rate * np.where(feature < 0, np.clip(value, low, high), 0.0)
+        margin += value[node]
+        forest.features.append(feature.tolist())
+        forest.thresholds.append(threshold.tolist())
+        forest.values.append(value.tolist())
+    return forest, margin
+
+
+def run_fits(
+    data: DataFrame, n_features: int, masks: Sequence[Column], fits: Sequence[tuple[int, BoostParams]], monotone: Sequence[int],
+    keep_trees: bool = True, edges: list[list[float]] | None = None,
+) -> list[tuple[float, Forest]]:
+    """Fit all of ``fits`` = (mask, settings) at once, each in a task of its own.
+
+    Returns for each the average precision on the rows outside its mask and its forest, which
+    has no trees unless ``keep_trees``. ``data`` holds ``x`` (array<double> of ``n_features``), ``y`` (0/1) and ``weight``.
     """
-    active = [m for m in range(M) if open_nodes[m]]
-    n_feat = len(nbins)
-    width = max(nbins)
-    nn = 2**level  # nodes at this depth: heap ids nn-1 .. 2nn-2
-
-    def build(batches):
-        acc = {}
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            b, mask, margin = _batch_arrays(pdf)
-            y = pdf["y"].to_numpy(dtype=float)
-            w = pdf["w"].to_numpy(dtype=float)
-            for m in active:
-                sel = mask[:, m]
-                if not sel.any():
-                    continue
-                node = _route_np(b[sel], feat[m], thr_bin[m], level)
-                # Rows that already sit in a leaf of an earlier level are done.
-                deep = node >= nn - 1
-                idx_rows = np.nonzero(sel)[0][deep]
-                if len(idx_rows) == 0:
-                    continue
-                bm = b[idx_rows]
-                local = node[deep] - (nn - 1)
-                p = 1.0 / (1.0 + np.exp(-margin[idx_rows, m]))
-                g = w[idx_rows] * (p - y[idx_rows])
-                h = w[idx_rows] * p * (1.0 - p)
-                for j in range(n_feat):
-                    idx = (local * width + bm[:, j])
-                    size = nn * width
-                    G = np.bincount(idx, weights=g, minlength=size)
-                    H = np.bincount(idx, weights=h, minlength=size)
-                    C = np.bincount(idx, minlength=size)
-                    key = (m, j)
-                    if key in acc:
-                        acc[key][0] += G
-                        acc[key][1] += H
-                        acc[key][2] += C
-                    else:
-                        acc[key] = [G, H, C]
-        out = []
-        for (m, j), (G, H, C) in acc.items():
-            nz = np.nonzero(C)[0]
-            if len(nz) == 0:
-                continue
-            out.append(pd.DataFrame({
-                "m": np.full(len(nz), m, dtype=np.int32),
-                "n": (nz // width + (nn - 1)).astype(np.int32),
-                "j": np.full(len(nz), j, dtype=np.int32),
-                "k": (nz % width).astype(np.int32),
-                "g": G[nz], "h": H[nz], "c": C[nz].astype(np.int64),
-            }))
-        if out:
-            yield pd.concat(out, ignore_index=True)
-
-    partial = state.mapInPandas(build, HIST_SCHEMA)
-    if direct:
-        pdf = partial.toPandas()
-        if len(pdf) == 0:
-            return pdf
-        return pdf.groupby(["m", "n", "j", "k"], as_index=False)[["g", "h", "c"]].sum()
-    return partial.groupBy("m", "n", "j", "k").agg(
-        F.sum("g").alias("g"), F.sum("h").alias("h"), F.sum("c").alias("c")
-    ).toPandas()
-
-
-def _advance(state: DataFrame, feat, thr_bin, values, depth) -> DataFrame:
-    """Add each model's new tree to its margin (numpy routing in Arrow batches)."""
-    M = len(values)
-
-    def step(batches):
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            b, _, margin = _batch_arrays(pdf)
-            for m in range(M):
-                node = _route_np(b, feat[m], thr_bin[m], depth)
-                margin[:, m] += np.asarray(values[m], dtype=float)[node]
-            out = pdf.copy()
-            out["margin"] = list(margin)
-            yield out
-
-    return state.mapInPandas(step, state.schema)
-
-
-def _obj(g: np.ndarray, h: np.ndarray, w: np.ndarray, l2: float) -> np.ndarray:
-    return g * w + 0.5 * (h + l2) * w * w
+    spark = data.sparkSession
+    rows = spark.sparkContext.broadcast(binned_rows(data, n_features, masks, max(p.max_bins for _, p in fits), edges))
+
+    def fit(batches):
+        for batch in batches:
+            for i in batch["id"]:
+                mask, params = fits[i]
+                member = rows.value.member[:, mask]
+                forest, margin = fit_forest(rows.value, member, params, monotone)
+                quality = average_precision(rows.value.y[~member], margin[~member], rows.value.count[~member])
+                trees = (forest.features, forest.thresholds, forest.values) if keep_trees else ([], [], [])
+                yield pd.DataFrame([(i, quality, forest.baseline, *trees)], columns=["fit", "quality", "baseline", "features", "thresholds", "values"])
+
+    tasks = spark.range(0, len(fits), 1, len(fits)).mapInPandas(fit, FOREST)
+    found = sorted(tasks.collect(), key=lambda r: r["fit"])
+    rows.unpersist()
+    return [
+        (r["quality"], Forest(r["baseline"], fits[r["fit"]][1].max_depth, *([list(t) for t in r[k]] for k in ("features", "thresholds", "values"))))
+        for r in found
+    ]
 
 
 def fit_forests(
-    data: DataFrame,
-    n_features: int,
-    masks: Sequence[Column],
-    params: BoostParams,
-    monotone: Sequence[int],
-    checkpoint_every: int = 10,
+    data: DataFrame, n_features: int, masks: Sequence[Column], params: BoostParams, monotone: Sequence[int],
     edges: list[list[float]] | None = None,
 ) -> list[Forest]:
-    """Fit one forest per mask in lockstep.
-
-    ``data`` holds ``x`` (array<double> of ``n_features``), ``y`` (0/1) and
-    ``weight``. ``masks[m]`` is a boolean column: rows that model m trains on.
-    ``monotone[j]`` is +1 for an increasing constraint on feature j, else 0.
-    """
-    M = len(masks)
-    D = params.max_depth
-    NN = n_nodes(D)
-    lr = params.learning_rate
-    lam = params.l2
-    if edges is None:
-        union = masks[0]
-        for mk in masks[1:]:
-            union = union | mk
-        edges = bin_edges(data.where(union), n_features, params.max_bins)
-    base = data.select(
-        F.col("y").cast("double").alias("y"),
-        F.col("weight").cast("double").alias("w"),
-        bins_column(edges).alias("b"),
-        F.array(*[mk.cast("boolean") for mk in masks]).alias("mask"),
-    )
-    # Baseline: log-odds of the weighted positive rate of each model's rows.
-    sums = base.agg(
-        *[F.sum(F.when(F.col("mask")[m], F.col("w") * F.col("y"))).alias(f"wy{m}") for m in range(M)],
-        *[F.sum(F.when(F.col("mask")[m], F.col("w"))).alias(f"w{m}") for m in range(M)],
-    ).first()
-    baselines = []
-    for m in range(M):
-        wy, ww = float(sums[f"wy{m}"] or 0.0), float(sums[f"w{m}"] or 0.0)
-        p = min(max(wy / ww if ww > 0 else 0.5, 1e-12), 1 - 1e-12)
-        baselines.append(math.log(p / (1 - p)))
-    # Partitions follow the row count (about ROWS_PER_PARTITION each): small
-    # inputs train in few tasks, large ones spread over the cluster.
-    n_rows = base.count()
-    parts = max(1, min(base.rdd.getNumPartitions(), math.ceil(n_rows / ROWS_PER_PARTITION)))
-    state = base.coalesce(parts).withColumn("margin", F.array(*[F.lit(b) for b in baselines]))
-    state = state.persist(StorageLevel.MEMORY_AND_DISK)
-    state.count()
-    forests = [Forest(baseline=baselines[m], depth=D) for m in range(M)]
-    mono = np.asarray(list(monotone) + [0] * (n_features - len(monotone)), dtype=int)[:n_features]
-    nbins = [len(e) + 1 for e in edges]
-
-    stale: list[DataFrame] = []
-    for it in range(params.max_iter):
-        feat = [[-1] * NN for _ in range(M)]
-        thr_bin = [[0] * NN for _ in range(M)]
-        thr = [[0.0] * NN for _ in range(M)]
-        lo = [dict() for _ in range(M)]
-        hi = [dict() for _ in range(M)]
-        stats = [dict() for _ in range(M)]  # node -> (G, H, C)
-        open_nodes = [{0} for _ in range(M)]
-        leaves = [1] * M
-        for m in range(M):
-            lo[m][0], hi[m][0] = -math.inf, math.inf
-        for level in range(D):
-            if not any(open_nodes):
-                break
-            hist = _histograms(state, feat, thr_bin, level, open_nodes, M, nbins, parts <= DIRECT_REDUCE_PARTITIONS)
-            while stale:
-                stale.pop().unpersist()
-            new_open = [set() for _ in range(M)]
-            candidates = []
-            for (m, n), grp in hist.groupby(["m", "n"]):
-                m, n = int(m), int(n)
-                if n not in open_nodes[m]:
-                    continue
-                best = _best_split(grp, n_features, nbins, mono, lam, params, lo[m][n], hi[m][n])
-                tot = grp[grp["j"] == 0]
-                stats[m][n] = (float(tot["g"].sum()), float(tot["h"].sum()), float(tot["c"].sum()))
-                if best is not None:
-                    candidates.append((best[0], m, n, best))
-            candidates.sort(key=lambda t: (-t[0], t[1], t[2]))
-            for gain, m, n, best in candidates:
-                if leaves[m] + 1 > params.max_leaf_nodes or level + 1 > D:
-                    continue
-                _, j, kb, (gl, hl, cl), (gr, hr, cr), wl, wr = best
-                feat[m][n], thr_bin[m][n], thr[m][n] = j, kb, float(edges[j][kb])
-                leaves[m] += 1
-                left, right = 2 * n + 1, 2 * n + 2
-                stats[m][left], stats[m][right] = (gl, hl, cl), (gr, hr, cr)
-                if mono[j] > 0:
-                    mid = 0.5 * (wl + wr)
-                    lo[m][left], hi[m][left] = lo[m][n], mid
-                    lo[m][right], hi[m][right] = mid, hi[m][n]
-                else:
-                    lo[m][left], hi[m][left] = lo[m][n], hi[m][n]
-                    lo[m][right], hi[m][right] = lo[m][n], hi[m][n]
-                if level + 1 < D:
-                    new_open[m].update((left, right))
-            open_nodes = new_open
-        # Leaf values from node totals, clamped to the node bounds, shrunk by the rate.
-        values = []
-        for m in range(M):
-            val = [0.0] * NN
-            for n, (gs, hs, _c) in stats[m].items():
-                if feat[m][n] >= 0:
-                    continue
-                w = -gs / (hs + lam) if hs + lam > 0 else 0.0
-                w = min(max(w, lo[m].get(n, -math.inf)), hi[m].get(n, math.inf))
-                val[n] = lr * w
-            values.append(val)
-            forests[m].features.append(list(feat[m]))
-            forests[m].thresholds.append(list(thr[m]))
-            forests[m].values.append(val)
-        nxt = _advance(state, feat, thr_bin, values, D)
-        if checkpoint_every and (it + 1) % checkpoint_every == 0:
-            nxt = nxt.checkpoint(eager=True)
-            state.unpersist()
-        else:
-            # Cached lazily: the next tree's first histogram job fills the cache,
-            # so a tree costs one job per level and no extra pass.
-            nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-            stale.append(state)
-        state = nxt
-    state.unpersist()
-    for df in stale:
-        df.unpersist()
-    return forests
-
-
-def _best_split(grp, n_features, nbins, mono, lam, params, lo_b, hi_b):
-    """Best valid split of one node from its histogram rows (pandas frame with j, k, g, h, c)."""
-    best = None
-    js = grp["j"].to_numpy()
-    ks = grp["k"].to_numpy()
-    gs = grp["g"].to_numpy()
-    hs = grp["h"].to_numpy()
-    cs = grp["c"].to_numpy()
-    tot = js == 0
-    G, H, C = gs[tot].sum(), hs[tot].sum(), cs[tot].sum()
-    wp = min(max(-G / (H + lam), lo_b), hi_b)
-    parent = _obj(np.array(G), np.array(H), np.array(wp), lam)
-    for j in range(n_features):
-        nb = nbins[j]
-        if nb < 2:
-            continue
-        sel = js == j
-        g = np.zeros(nb)
-        h = np.zeros(nb)
-        c = np.zeros(nb)
-        np.add.at(g, ks[sel], gs[sel])
-        np.add.at(h, ks[sel], hs[sel])
-        np.add.at(c, ks[sel], cs[sel])
-        gl, hl, cl = np.cumsum(g)[:-1], np.cumsum(h)[:-1], np.cumsum(c)[:-1]
-        gr, hr, cr = G - gl, H - hl, C - cl
-        ok = (cl >= params.min_samples_leaf) & (cr >= params.min_samples_leaf)
-        if not ok.any():
-            continue
-        wl = np.clip(-gl / (hl + lam), lo_b, hi_b)
-        wr = np.clip(-gr / (hr + lam), lo_b, hi_b)
-        if mono[j] > 0:
-            ok &= wl <= wr
-        gain = parent - _obj(gl, hl, wl, lam) - _obj(gr, hr, wr, lam)
-        gain = np.where(ok, gain, -np.inf)
-        k = int(np.argmax(gain))
-        if gain[k] > params.min_gain and (best is None or gain[k] > best[0]):
-            best = (float(gain[k]), j, k, (float(gl[k]), float(hl[k]), float(cl[k])),
-                    (float(gr[k]), float(hr[k]), float(cr[k])), float(wl[k]), float(wr[k]))
-    return best
+    """One forest per mask, a boolean column: the rows that the model trains on."""
+    return [forest for _, forest in run_fits(data, n_features, masks, [(m, params) for m in range(len(masks))], monotone, edges=edges)]

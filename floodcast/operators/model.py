@@ -20,12 +20,6 @@ from floodcast.operators.boosting import Forest
 from floodcast.operators.prep import FeaturePrep
 
 
-# Weight of the raw score added to the isotonic map. Isotonic steps are flat, so
-# rows the forest ranks apart would tie; this keeps the forest's ranking while
-# moving no probability by more than this amount.
-TIE_BREAK = 1e-6
-
-
 @dataclass
 class Model:
     """Everything scoring needs, as numbers and arrays."""
@@ -40,11 +34,11 @@ class Model:
     monotone: list[int]
 
     def probability(self, x: np.ndarray) -> np.ndarray:
-        """Calibrated probability: isotonic map of the sigmoid of the forest margin (strictly increasing)."""
+        """Calibrated probability: isotonic map of the sigmoid of the forest margin."""
         raw = 1.0 / (1.0 + np.exp(-self.forest.margin(x)))
         if not self.iso_x:
             return raw
-        cal = np.interp(raw, np.asarray(self.iso_x), np.asarray(self.iso_y)) + TIE_BREAK * raw
+        cal = np.interp(raw, np.asarray(self.iso_x), np.asarray(self.iso_y))
         return np.clip(cal, 0.0, 1.0)
 
     def to_dict(self) -> dict:

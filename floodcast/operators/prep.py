@@ -97,9 +97,9 @@ def fit_feature_prep(train: DataFrame, features: Sequence[str] = FEATURES) -> Fe
 
 
 def feature_vector(prep: FeaturePrep) -> Column:
-    """x = standardised median-filled features followed by the one-hot category block."""
+    """x = standardised features, null and NaN filled with the median, followed by the one-hot category block."""
     cont = [
-        ((F.coalesce(F.col(f).cast("double"), F.lit(m)) - F.lit(mu)) / F.lit(s))
+        ((F.coalesce(F.nanvl(F.col(f).cast("double"), F.lit(None)), F.lit(m)) - F.lit(mu)) / F.lit(s))
         for f, m, mu, s in zip(prep.features, prep.medians, prep.means, prep.scales)
     ]
     onehot = [F.when(F.col(CATEGORY) == F.lit(c), F.lit(1.0)).otherwise(F.lit(0.0)) for c in prep.categories]

@@ -130,13 +130,13 @@ def extreme_rain_coverage(panel: DataFrame) -> DataFrame:
 
 
 def class_conditional_auc(panel: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Per feature over non-null rows: mean on negatives, mean on positives, single-feature AUC."""
-    long = to_long(panel, features).where(F.col("value").isNotNull())
+    """Per feature over non-null rows (nulls if there are none): mean on negatives, mean on positives, single-feature AUC."""
+    long = to_long(panel, features)
     means = long.groupBy("feature").agg(
         F.avg(F.when(F.col("y") == 0, F.col("value"))).alias("mean_neg"),
         F.avg(F.when(F.col("y") == 1, F.col("value"))).alias("mean_pos"),
     )
-    auc = rank_metrics(long, "y", "value", ["feature"]).select("feature", "roc_auc")
+    auc = rank_metrics(long.where(F.col("value").isNotNull()), "y", "value", ["feature"]).select("feature", "roc_auc")
     out = means.join(auc, on="feature", how="left")
     return out.select("feature", "mean_neg", "mean_pos", F.col("roc_auc").alias("auc"))
 

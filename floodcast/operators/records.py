@@ -78,7 +78,7 @@ def valid_records(raw: DataFrame) -> DataFrame:
 
 
 def _prefix(code: Column) -> Column:
-    return F.floor(code / LOCAL_DIGITS).cast("bigint")
+    return F.call_function("div", code, F.lit(LOCAL_DIGITS))
 
 
 def canonical_prefixes(valid: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A frame of "this row and the N rows before it" over a whole gauge or district
 would put every row of that group into one window task. Instead rows are cut
-into time blocks (an hour by default). Each block sums the frame inside itself,
+into time blocks (a day by default). Each block sums the frame inside itself,
 and the rows of earlier blocks that the frame reaches (at most N, the "halo")
 come from a small table of block tails: the last N rows of every block. That
 table is bounded by N rows per block, whatever the reading volume, so its
@@ -30,14 +30,14 @@ def trailing_rows_sum(
 
     Rows are ordered by ``order_cols`` within ``partition_cols`` and the frame
     runs across blocks, days and gaps. ``block`` must be non-decreasing along the
-    order (for example the hour of the first order column). Rows equal in all
+    order (for example the day of the first order column). Rows equal in all
     order columns must carry equal values; then the result does not depend on
     how such ties are broken.
     """
     part = list(partition_cols)
     order = list(order_cols)
     if block is None:
-        block = F.date_trunc("hour", F.col(order[0]))
+        block = F.date_trunc("day", F.col(order[0]))
     x = df.withColumn("_blk", block)
     w_blk = Window.partitionBy(*part, "_blk").orderBy(*order)
     x = (

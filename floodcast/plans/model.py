@@ -11,7 +11,6 @@ settings, so the jobs below share it instead of refitting.
 from __future__ import annotations
 
 import math
-import os
 import random
 from dataclasses import dataclass
 
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from floodcast.operators import prep as pp
-from floodcast.operators.boosting import BoostParams, Forest, fit_forests
+from floodcast.operators.boosting import BoostParams, Forest, fit_forests, run_fits
 from floodcast.operators.calibration import (
     approx_quantile_grid,
     fit_isotonic,
@@ -36,9 +35,10 @@ from floodcast.operators.model import Model, model_from_df, model_to_df, probabi
 from floodcast.operators.quality import FEATURES, RAIN_FEATURES
 from floodcast.plans.panel import build_risk_panel
 from floodcast.session import checkpoint_dir
+from floodcast.sources.tables import read_table
 
-# Settings used when no search is run: shallow trees, moderate shrinkage.
-DEFAULT_PARAMS = BoostParams(max_depth=3, learning_rate=0.1, max_iter=40, l2=1.0, min_samples_leaf=20, max_leaf_nodes=8)
+# Settings tried by the search that precedes every training.
+TRIALS = 40
 FOLDS = 5
 CROSS_FOLDS = 3
 SEED = 7
@@ -70,6 +70,11 @@ def monotone_vector(n_features: int) -> list[int]:
     return [1] * len(RAIN_FEATURES) + [0] * (n_features - len(RAIN_FEATURES))
 
 
+def input_files(spark: SparkSession, data_dir: str) -> tuple[str, ...]:
+    """Files behind the panel: new data in the same folder means a new training."""
+    return tuple(sorted(f for t in ("gauge_readings", "gauge_stations", "trace_records") for f in read_table(spark, data_dir, t).inputFiles()))
+
+
 def prepared_sets(spark: SparkSession, data_dir: str, seed: int = SEED):
     """Panel, weighted train rows with 5- and 3-fold labels, test rows and the fitted preparation."""
     # The panel and the labelled training rows are written to the shared
@@ -119,14 +124,16 @@ def raw_udf(forest: Forest):
 
 
 def train_run(spark: SparkSession, data_dir: str, params: BoostParams | None = None, seed: int = SEED) -> Training:
-    """Fit (or reuse) the full training run for a data folder."""
-    params = params or DEFAULT_PARAMS
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), params, seed)
+    """Fit (or reuse) the full training run for a data folder, with the best settings of a search unless given."""
+    key = (spark.sparkContext.applicationId, data_dir, input_files(spark, data_dir), params, seed)
     if key in _RUNS:
         return _RUNS[key]
     checkpoint_dir(spark)
     panel, train, test, prep = prepared_sets(spark, data_dir, seed)
     n_features = len(FEATURES) + len(prep.categories)
+    if params is None:
+        found = search_settings(train, n_features, TRIALS, seed)
+        params = found[best_trial(found)][0]
     masks = [F.col("fold") != k for k in range(FOLDS)] + [F.lit(True)] + [F.col("fold3") != k for k in range(CROSS_FOLDS)]
     forests = fit_forests(train, n_features, masks, params, monotone_vector(n_features))
     fold_forests, final, cross = forests[:FOLDS], forests[FOLDS], forests[FOLDS + 1:]
@@ -346,9 +353,11 @@ def tier_quality_on_positives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per class of the test year: rows above the lowest tier and their share."""
     run = train_run(spark, data_dir)
     scored = score_with(run.model, run.test)
-    return scored.groupBy(F.col("y").cast("int").alias("y")).agg(
+    counts = scored.groupBy(F.col("y").cast("int").alias("y")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("level") != "info").alias("above_info")
-    ).withColumn("share", F.col("above_info") / F.col("n"))
+    )
+    both = spark.createDataFrame([(0,), (1,)], "y int").join(counts, "y", "left").fillna(0, ["n", "above_info"])
+    return both.withColumn("share", F.try_divide("above_info", "n"))
 
 
 def output_level_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,36 +396,29 @@ def sample_params(rng: random.Random) -> BoostParams:
     )
 
 
-def cv_average_precision(train: DataFrame, n_features: int, params: BoostParams) -> float:
-    """Mean held-out average precision of the five fold models fitted in lockstep."""
+def search_settings(train: DataFrame, n_features: int, trials: int, seed: int) -> list[tuple[BoostParams, float]]:
+    """Seeded random search: settings and mean average precision on the held-out folds, one task per trial and fold."""
+    rng = random.Random(seed)
+    settings = [sample_params(rng) for _ in range(trials)]
     masks = [F.col("fold") != k for k in range(FOLDS)]
-    forests = fit_forests(train, n_features, masks, params, monotone_vector(n_features))
-    scored = _scores_by_fold(train, forests, "fold", "score")
-    per_fold = rank_metrics(scored.select("fold", "y", "score"), "y", "score", ["fold"])
-    val = per_fold.agg(F.avg("pr_auc")).first()[0]
-    return float(val) if val is not None else 0.0
+    fits = [(k, p) for p in settings for k in range(FOLDS)]
+    found = run_fits(train, n_features, masks, fits, monotone_vector(n_features), keep_trees=False)
+    return [(p, sum(quality for quality, _ in found[i * FOLDS : (i + 1) * FOLDS]) / FOLDS) for i, p in enumerate(settings)]
 
 
-def hyperparameter_search(spark: SparkSession, data_dir: str, trials: int = 40, seed: int = SEED, threads: int = 8) -> DataFrame:
-    """Seeded random search: one row per trial with its settings and mean cross-validated AP.
+def best_trial(found: list[tuple[BoostParams, float]]) -> int:
+    """The trial of the largest mean average precision, the earliest on ties."""
+    return max(range(len(found)), key=lambda i: (found[i][1], -i))
 
-    Trials are independent driver-side loops of Spark jobs, so several run at
-    once on separate threads (Spark schedules concurrent jobs).
-    """
-    from concurrent.futures import ThreadPoolExecutor
 
-    checkpoint_dir(spark)
+def hyperparameter_search(spark: SparkSession, data_dir: str, trials: int = TRIALS, seed: int = SEED) -> DataFrame:
+    """One row per trial of the search with its settings and mean cross-validated average precision."""
     _, train, _, prep = prepared_sets(spark, data_dir, seed)
-    n_features = len(FEATURES) + len(prep.categories)
-    rng = random.Random(seed)
-    settings = [sample_params(rng) for _ in range(trials)]
-    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-        scores = list(pool.map(lambda p: cv_average_precision(train, n_features, p), settings))
-    best = max(range(trials), key=lambda i: (scores[i], -i)) if trials else -1
+    found = search_settings(train, len(FEATURES) + len(prep.categories), trials, seed)
+    best = best_trial(found) if found else -1
     rows = [
-        (i + 1, p.max_depth, p.learning_rate, p.max_iter, p.l2, p.min_samples_leaf, p.max_leaf_nodes,
-         min(max(scores[i], 0.0), 1.0), i == best)
-        for i, p in enumerate(settings)
+        (i + 1, p.max_depth, p.learning_rate, p.max_iter, p.l2, p.min_samples_leaf, p.max_leaf_nodes, min(max(ap, 0.0), 1.0), i == best)
+        for i, (p, ap) in enumerate(found)
     ]
     schema = ("trial int, max_depth int, learning_rate double, max_iter int, l2 double, "
               "min_samples_leaf int, max_leaf_nodes int, cv_ap double, best boolean")

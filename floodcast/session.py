@@ -39,24 +39,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Jobs that cut lineage or keep streaming progress write below it. The folder
     must be on storage every executor sees; it is never invented here.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
+    value = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         raise RuntimeError(
-            "spark.checkpoint.dir is not set: set it to a shared folder before running "
-            "jobs that checkpoint or keep progress"
+            "no checkpoint folder: start the session with spark.checkpoint.dir or call "
+            "sparkContext.setCheckpointDir with a shared folder"
         )
     return str(value).rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or ``fallback`` when none is set (tests, local runs)."""
-    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not value:
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        spark.sparkContext.setCheckpointDir(fallback)
-        value = fallback
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(str(value))
-    return str(value).rstrip("/")
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or fallback)
+    return checkpoint_dir(spark)

@@ -62,8 +62,7 @@ def stream_daily_rain(
         )
         dense = rd.densify_days(day, "gu", ["rain_day", "rain_max10", "rain_max60"])
         out = rd.trailing_day_sums(dense, "gu", "rain_day").select(*rd.DAILY_COLUMNS)
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        out.write.mode("overwrite").partitionBy("gu").parquet(daily_path)
+        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("gu").parquet(daily_path)
 
     run_stream(readings_stream, handle, checkpoint)
     return spark.read.parquet(daily_path).select(*rd.DAILY_COLUMNS)

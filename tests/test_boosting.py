@@ -1,4 +1,4 @@
-"""Monotone boosted trees on a small built table: constraint, lockstep equality, round trip."""
+"""Monotone boosted trees on a small built table: constraint, joint fits, round trip."""
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -22,30 +22,29 @@ def _data(spark, n=400, seed=5):
 def test_constrained_feature_never_lowers_margin(spark):
     df, x0, x1 = _data(spark)
     params = BoostParams(max_depth=3, max_iter=8, min_samples_leaf=10, learning_rate=0.3)
-    forest = fit_forests(df, 2, [F.lit(True)], params, [1, 0], checkpoint_every=3)[0]
+    forest = fit_forests(df, 2, [F.lit(True)], params, [1, 0])[0]
     grid = np.linspace(-10, 110, 61)
     for b in np.linspace(0, 1, 11):
         m = forest.margin(np.column_stack([grid, np.full_like(grid, b)]))
         assert np.all(np.diff(m) >= -1e-12)
 
 
-def test_lockstep_models_equal_separate_fits(spark):
+def test_fits_side_by_side_equal_separate_fits(spark):
     df, _, _ = _data(spark)
     params = BoostParams(max_depth=2, max_iter=4, min_samples_leaf=10)
-    both = fit_forests(df, 2, [F.col("fold") != 0, F.col("fold") != 1], params, [1, 0], checkpoint_every=0)
-    edges_df = df  # same binning rows as the lockstep fit
+    both = fit_forests(df, 2, [F.col("fold") != 0, F.col("fold") != 1], params, [1, 0])
+    edges_df = df  # same binning rows as the joint fit
     from floodcast.operators.boosting import bin_edges
 
     edges = bin_edges(edges_df, 2, params.max_bins)
-    alone = fit_forests(df, 2, [F.col("fold") != 1], params, [1, 0], checkpoint_every=0, edges=edges)[0]
+    alone = fit_forests(df, 2, [F.col("fold") != 1], params, [1, 0], edges=edges)[0]
     x = np.random.default_rng(1).random((50, 2)) * [100, 1]
     assert np.allclose(both[1].margin(x), alone.margin(x))
 
 
 def test_model_round_trip(spark):
     df, _, _ = _data(spark)
-    forest = fit_forests(df, 2, [F.lit(True)], BoostParams(max_depth=2, max_iter=3, min_samples_leaf=10), [1, 0],
-                         checkpoint_every=0)[0]
+    forest = fit_forests(df, 2, [F.lit(True)], BoostParams(max_depth=2, max_iter=3, min_samples_leaf=10), [1, 0])[0]
     prep = FeaturePrep(("a", "b"), (1.0, 2.0), (0.0, 0.0), (1.0, 1.0), (11001,))
     model = Model(prep, forest, [0.1, 0.9], [0.0, 0.5], [i / 100 for i in range(101)], 0.85, 0.99, [1, 0])
     back = model_from_df(model_to_df(spark, model))
@@ -57,7 +56,28 @@ def test_sql_margin_equals_arrow_margin(spark):
     from floodcast.operators.model import margin_expression, margin_udf
 
     df, _, _ = _data(spark, n=200)
-    forest = fit_forests(df, 2, [F.lit(True)], BoostParams(max_depth=2, max_iter=3, min_samples_leaf=10), [1, 0],
-                         checkpoint_every=0)[0]
+    forest = fit_forests(df, 2, [F.lit(True)], BoostParams(max_depth=2, max_iter=3, min_samples_leaf=10), [1, 0])[0]
     rows = df.select(margin_expression(forest, F.col("x")).alias("a"), margin_udf(forest)(F.col("x")).alias("b")).collect()
     assert max(abs(r["a"] - r["b"]) for r in rows) < 1e-12
+
+
+def test_search_is_reproducible_and_validates_on_unseen_rows(spark):
+    import random
+
+    from floodcast.operators.boosting import average_precision, run_fits
+    from floodcast.plans.model import SEARCH_SPACE, best_trial, sample_params
+
+    settings = [sample_params(random.Random(s)) for s in range(30)]
+    for name, (low, high) in SEARCH_SPACE.items():
+        assert all(low <= getattr(p, name) <= high for p in settings)
+    assert best_trial([(None, 0.2), (None, 0.5), (None, 0.5)]) == 1
+    df, _, _ = _data(spark)
+    fits = [(m, BoostParams(max_depth=2, max_iter=5, min_samples_leaf=10)) for m in (0, 1)]
+    masks = [F.col("fold") != 0, F.col("fold") != 1]
+    first, again = (run_fits(df, 2, masks, fits, [1, 0]) for _ in range(2))
+    assert first == again
+    rows = df.toPandas()
+    for k, (quality, forest) in enumerate(first):
+        unseen = rows[rows.fold == k]
+        score = forest.margin(np.vstack(unseen.x))
+        assert abs(quality - average_precision(unseen.y.to_numpy(float), score, np.ones(len(unseen)))) < 1e-9

@@ -35,3 +35,10 @@ def test_blocked_rolling_sum_equals_plain_window(spark):
     assert len(a) == len(b)
     for x, y in zip(a, b):
         assert x[:4] == y[:4] and abs(x[4] - y[4]) < 1e-9
+
+
+def test_tails_of_day_blocks_are_few(spark):
+    """Made-up minute readings of one gauge: the rows that cross blocks are at most five a day."""
+    minutes = spark.range(3 * 1440).select(F.lit("a").alias("g"), F.timestamp_seconds(F.col("id") * 60).alias("t"), F.lit(1).alias("v"))
+    rolled = trailing_rows_sum(minutes, ["g"], ["t"], "v", "s")
+    assert rolled.agg(F.min("s"), F.max("s"), F.count_if(F.col("s") < 6)).first() == (1, 6, 5)
