@@ -36,19 +36,6 @@ def fit_isotonic(df: DataFrame, x: str, y: str) -> tuple[list[float], list[float
     return bx, by, fitted
 
 
-def interpolate(col, xs: Sequence[float], ys: Sequence[float]):
-    """Piecewise-linear interpolation through (xs, ys), clamped to the end values (SQL expression)."""
-    if not xs:
-        return F.lit(None).cast("double")
-    expr = F.lit(float(ys[-1]))
-    c = col.cast("double")
-    for i in range(len(xs) - 1, 0, -1):
-        x0, x1, y0, y1 = float(xs[i - 1]), float(xs[i]), float(ys[i - 1]), float(ys[i])
-        seg = F.lit(y0) if x1 == x0 else F.lit(y0) + (c - F.lit(x0)) * F.lit((y1 - y0) / (x1 - x0))
-        expr = F.when(c <= F.lit(x1), seg).otherwise(expr)
-    return F.when(c <= F.lit(float(xs[0])), F.lit(float(ys[0]))).otherwise(expr)
-
-
 def quantile_grid(df: DataFrame, col: str, points: int = 101) -> list[float]:
     """Exact quantiles q/(points-1) of ``col`` with linear interpolation (numpy's default)."""
     probs = [i / (points - 1) for i in range(points)]

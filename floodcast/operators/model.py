@@ -7,7 +7,6 @@ The model travels to the executors inside the UDF closure (a few hundred KB).
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -124,19 +123,6 @@ def model_from_df(df: DataFrame) -> Model:
     return Model.from_dict(row)
 
 
-def write_model(spark: SparkSession, model: Model, path: str) -> None:
-    """Write the model arrays as one JSON document (overwriting)."""
-    model_to_df(spark, model).coalesce(1).write.mode("overwrite").json(path)
-
-
-def read_model(spark: SparkSession, path: str) -> Model:
-    return model_from_df(spark.read.schema(MODEL_SCHEMA).json(path))
-
-
-def model_json(model: Model) -> str:
-    return json.dumps(model.to_dict())
-
-
 def _matrix(s: pd.Series) -> np.ndarray:
     if len(s) == 0:
         return np.zeros((0, 0))
@@ -167,18 +153,6 @@ def probability_udf(model: Model):
     return _prob
 
 
-def raw_probability_udf(forest: Forest):
-    """Arrow UDF: sigmoid of the forest margin (uncalibrated)."""
-
-    @F.pandas_udf(T.DoubleType())
-    def _raw(x: pd.Series) -> pd.Series:
-        if len(x) == 0:
-            return pd.Series([], dtype=float)
-        return pd.Series(1.0 / (1.0 + np.exp(-forest.margin(_matrix(x)))))
-
-    return _raw
-
-
 def margin_expression(forest: Forest, x: Column) -> Column:
     """The forest margin as a SQL expression (a JVM-side scorer for small forests; large ones exceed codegen limits)."""
     total = F.lit(float(forest.baseline))

@@ -9,10 +9,10 @@ from floodcast.operators import panel as pn
 from floodcast.operators import readings as rd
 from floodcast.operators import records as rc
 from floodcast.operators import zones as zn
-from floodcast.plans.model import output_root
 from floodcast.plans.panel import daily_and_records
+from floodcast.session import output_root
 from floodcast.sources.tables import read_table
-from floodcast.sources.versioned import commit_version, latest_version
+from floodcast.sources.versioned import commit_version, new_version
 
 TABLES = ("daily", "records", "panel", "zones", "static", "edges")
 
@@ -21,32 +21,31 @@ def write_dataset(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     """Write all six tables as a new committed version below ``out_dir``; returns its folder.
 
     Readers take the latest committed version, so a run that fails before its
-    commit leaves the previous output in place, and a rerun writes the same tables.
+    commit leaves the previous output in place, and a rerun writes the same tables to another folder.
     """
     daily, records = daily_and_records(spark, data_dir)
     panel = pn.build_panel(daily, records)
-    version = latest_version(spark, out_dir) + 1
-    root = f"{out_dir}/v={version}"
+    root = new_version(out_dir)
     def with_year(df: DataFrame) -> DataFrame:
         return df.withColumn("year", F.year("date"))
 
-    with_year(daily).write.mode("overwrite").partitionBy("year").parquet(f"{root}/daily")
-    records.write.mode("overwrite").parquet(f"{root}/records")
-    with_year(panel).write.mode("overwrite").partitionBy("year").parquet(f"{root}/panel")
-    rc.flood_zones(records).select("adm_cd", "gu", "dong_label", "gu_code").write.mode("overwrite").parquet(f"{root}/zones")
-    zn.zone_static_table(records).write.mode("overwrite").parquet(f"{root}/static")
-    zn.zone_adjacency_edges(records).write.mode("overwrite").parquet(f"{root}/edges")
+    with_year(daily).write.partitionBy("year").parquet(f"{root}/daily")
+    records.write.parquet(f"{root}/records")
+    with_year(panel).write.partitionBy("year").parquet(f"{root}/panel")
+    rc.flood_zones(records).select("adm_cd", "gu", "dong_label", "gu_code").write.parquet(f"{root}/zones")
+    zn.zone_static_table(records).write.parquet(f"{root}/static")
+    zn.zone_adjacency_edges(records).write.parquet(f"{root}/edges")
     # Reports of the run: rows dropped for unreadable times, records set aside
     # per reason and codes repaired, quarantined records, panel size per year.
     readings = read_table(spark, data_dir, "gauge_readings")
     stations = read_table(spark, data_dir, "gauge_stations")
     raw = read_table(spark, data_dir, "trace_records")
-    rd.dropped_for_bad_time(readings, stations).write.mode("overwrite").parquet(f"{root}/reports/bad_time")
-    rc.repair_count(raw).write.mode("overwrite").parquet(f"{root}/reports/record_counts")
-    rc.record_quarantine(raw).write.mode("overwrite").parquet(f"{root}/quarantine")
-    pn.panel_year_summary(spark.read.parquet(f"{root}/panel")).write.mode("overwrite").parquet(f"{root}/reports/panel_years")
-    pn.history_snapshot(spark.read.parquet(f"{root}/panel")).write.mode("overwrite").parquet(f"{root}/snapshot")
-    commit_version(spark, out_dir, version)
+    rd.dropped_for_bad_time(readings, stations).write.parquet(f"{root}/reports/bad_time")
+    rc.repair_count(raw).write.parquet(f"{root}/reports/record_counts")
+    rc.record_quarantine(raw).write.parquet(f"{root}/quarantine")
+    pn.panel_year_summary(spark.read.parquet(f"{root}/panel")).write.parquet(f"{root}/reports/panel_years")
+    pn.history_snapshot(spark.read.parquet(f"{root}/panel")).write.parquet(f"{root}/snapshot")
+    commit_version(spark, out_dir, root)
     return root
 
 

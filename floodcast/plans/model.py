@@ -34,7 +34,7 @@ from floodcast.operators.metrics import rank_metrics, recall_at_k
 from floodcast.operators.model import Model, model_from_df, model_to_df, probability_udf
 from floodcast.operators.quality import FEATURES, RAIN_FEATURES
 from floodcast.plans.panel import build_risk_panel
-from floodcast.session import checkpoint_dir
+from floodcast.session import checkpoint_dir, output_root
 from floodcast.sources.tables import read_table
 
 # Settings tried by the search that precedes every training.
@@ -273,32 +273,28 @@ def evaluation(run: Training) -> DataFrame:
     return out.select("set", F.col("n").cast("bigint"), F.col("positives").cast("bigint"), "pr_auc", "roc_auc", "recall_at_20", "recall_at_50")
 
 
-def output_root(spark: SparkSession, name: str) -> str:
-    """Output folder of a job below the shared checkpoint folder."""
-    return f"{checkpoint_dir(spark)}/floodcast-out/{name}"
-
-
 def train_flood_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit, calibrate and evaluate the deployed model; write its arrays, risk grid and metrics.
 
+    ``out_dir`` must not hold the output of an earlier run.
     Returns the metrics rows (train, test, cv, baseline_rain_7d).
     """
     run = train_run(spark, data_dir)
     out = out_dir or output_root(spark, "model")
     metrics = evaluation(run).persist(StorageLevel.MEMORY_AND_DISK)
-    model_to_df(spark, run.model).coalesce(1).write.mode("overwrite").json(f"{out}/model")
+    model_to_df(spark, run.model).coalesce(1).write.json(f"{out}/model")
     grid = spark.createDataFrame([(i, float(v)) for i, v in enumerate(run.model.grid)], "q int, value double")
     grid = grid.withColumn("warning", F.lit(run.model.warning)).withColumn("danger", F.lit(run.model.danger))
-    grid.coalesce(1).write.mode("overwrite").json(f"{out}/risk_grid")
-    metrics.coalesce(1).write.mode("overwrite").json(f"{out}/metrics")
+    grid.coalesce(1).write.json(f"{out}/risk_grid")
+    metrics.coalesce(1).write.json(f"{out}/metrics")
     return metrics
 
 
 def model_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the model as arrays and read it back: returns the read-back one-row model table."""
+    """Write the model as arrays to a new folder and read it back: returns the read-back one-row model table."""
     run = train_run(spark, data_dir)
     out = out_dir or output_root(spark, "model_export")
-    model_to_df(spark, run.model).coalesce(1).write.mode("overwrite").json(out)
+    model_to_df(spark, run.model).coalesce(1).write.json(out)
     from floodcast.operators.model import MODEL_SCHEMA
 
     return spark.read.schema(MODEL_SCHEMA).json(out)

@@ -75,12 +75,12 @@ def score_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_scored_requests(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write scored rows, rejected rows and counts per reject reason; returns the counts."""
+    """Write scored rows, rejected rows and counts per reject reason to new folders in ``out_dir``; returns the counts."""
     out = score_request_batch(spark, data_dir).persist()
-    out.where(F.col("reject_reason").isNull()).write.mode("overwrite").parquet(f"{out_dir}/scored")
-    out.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    out.where(F.col("reject_reason").isNull()).write.parquet(f"{out_dir}/scored")
+    out.where(F.col("reject_reason").isNotNull()).write.parquet(f"{out_dir}/rejected")
     counts = out.groupBy("reject_reason").agg(F.count(F.lit(1)).alias("requests"))
-    counts.write.mode("overwrite").parquet(f"{out_dir}/reject_counts")
+    counts.write.parquet(f"{out_dir}/reject_counts")
     return spark.read.parquet(f"{out_dir}/reject_counts")
 
 
@@ -101,7 +101,7 @@ def score_forecast_week(spark: SparkSession, data_dir: str, as_of: dt.datetime |
     snapshot, model = snapshot_and_model(spark, data_dir)
     payloads = read_table(spark, data_dir, "forecast_payloads")
     t = as_of or latest_fetch(payloads)
-    horizon = pl.forecast_horizon(pl.forecast_daily_rain(payloads), payloads, F.lit(t).cast("timestamp_ntz"), days)
+    horizon = pl.forecast_horizon(pl.forecast_daily_rain(payloads), payloads, F.lit(t).cast("timestamp_ntz"), days, F.lit(t.date()))
     cells = sc.zone_cells(snapshot.select("adm_cd", "gu_code"), read_table(spark, data_dir, "district_grid"))
     return sc.score_week(horizon, cells, snapshot, model)
 

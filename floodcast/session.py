@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution (runtime coalescing, skew splits,
@@ -48,6 +50,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return str(value).rstrip("/")
 
 
+def output_root(spark: SparkSession, name: str) -> str:
+    """A fresh output folder for one run of a job, below the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark)}/floodcast-out/{name}/{uuid.uuid4().hex}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or ``fallback`` when none is set (tests, local runs)."""
     context = spark.sparkContext

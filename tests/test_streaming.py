@@ -69,3 +69,12 @@ def test_incremental_panel_equals_full_build(spark, sf_small, scratch):
     full = _rows(panel.build_risk_panel(spark, sf_small).select(*cols))
     refreshed = _rows(streaming.panel_incremental_refresh(spark, sf_small).select(*cols))
     assert _close_rows(refreshed, full)
+
+
+def test_every_build_is_a_new_version_and_earlier_ones_stay(spark, sf_small, scratch):
+    from floodcast.plans import build
+    from floodcast.sources.versioned import latest_version
+
+    first, second = (build.write_dataset(spark, sf_small, scratch) for _ in range(2))
+    assert first != second == latest_version(spark, scratch)
+    assert _rows(build.summarise(spark, first).select("table_name", "rows")) == _rows(build.summarise(spark, second).select("table_name", "rows"))
