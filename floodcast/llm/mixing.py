@@ -12,6 +12,8 @@ document by document. No task holds a whole source, however large.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,6 @@ from floodcast.llm.common import checkpointed, uniform
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 MAX_EPOCHS = 3.0
 MIN_QUALITY = 0.25
-RANGE_ROWS = 20_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS, max_epochs: float = MAX_EPOCHS) -> DataFrame:
@@ -76,7 +77,8 @@ def mix_sources(
             F.col(source_col).alias("source"), F.col(id_col).alias("id"), F.col("__size").alias("size"), F.col("__key").alias("key")
         )
     )
-    ranges = max(1, drawn.count() // RANGE_ROWS)
+    # As many ranges as rows in each: neither the totals nor the range that is sorted grow faster than the root of the rows.
+    ranges = max(1, math.isqrt(drawn.count()))
     # Keys are exponential with rates between MIN_QUALITY and 1, so this spreads them over the ranges.
     key_range = lambda k: F.floor((1 - F.exp(-MIN_QUALITY * k)) * ranges)
     ranged = drawn.withColumn("range", key_range(F.col("key")))
