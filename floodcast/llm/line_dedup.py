@@ -60,16 +60,19 @@ def dropped_line_bitmaps(
     stream = Window.partitionBy(*places).orderBy("doc", "position")
     seen = F.lag(F.struct("doc")).over(stream)
     marked = occurrences.withColumn("first", seen.isNull() | ~seen["doc"].eqNullSafe(F.col("doc")))
+    one_bit = lambda place: F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))
+    # The join back goes by shard too, so that a very frequent line is not one task there either.
+    shards = F.filter(F.sequence(F.lit(0), F.lit(SHARDS - 1)), lambda shard: F.getbit(F.col("shards"), shard) == 1)
     frequent = (
         marked.groupBy("hash_a", "hash_b")
-        .agg(F.count_if("first").alias("documents"))
+        .agg(F.count_if("first").alias("documents"), F.bit_or(one_bit(F.col("shard"))).alias("shards"))
         .filter(F.col("documents") >= min_documents)
-        .drop("documents")
+        .select("hash_a", "hash_b", F.explode(shards).alias("shard"))
     )
     word = F.floor(F.col("position") / WORD_BITS).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("position") % WORD_BITS).cast("int"))
+    bit = one_bit(F.col("position") % WORD_BITS)
     words = (
-        occurrences.join(frequent, ["hash_a", "hash_b"], "left_semi")
+        occurrences.join(frequent, places, "left_semi")
         .groupBy("doc", "text_hash", word.alias("word"))
         .agg(F.bit_or(bit).alias("bits"))
     )
