@@ -25,6 +25,8 @@ FILTERS = 12
 EMBED = 8
 #: Bound of the training sample: documents per language, and windows of each.
 TRAIN_DOCS, DOC_WINDOWS = 1500, 2
+#: Documents drawn before the bound applies, as a multiple of it; covers the error of the estimated counts.
+DRAWN = 1.4
 UNKNOWN = "und"
 BATCH = 256
 
@@ -120,21 +122,26 @@ def train(windows: np.ndarray, labels: list[str], epochs: int = 12, rate: float
 
 def training_windows(labelled: DataFrame, id_col: str, text_col: str, lang_col: str) -> tuple[np.ndarray, list[str]]:
     """Windows of at most ``TRAIN_DOCS`` documents per language, chosen by a hash of the id, and their languages."""
+    taught = labelled.filter(F.col(lang_col).isNotNull() & has_letter(F.col(text_col)))
+    ids = taught.groupBy(lang_col).agg(F.approx_count_distinct(id_col)).collect()
+    if not ids:
+        return np.zeros((0, WINDOW), np.uint8), []
+    # A share of each language that surely holds enough documents is drawn first, so no task sorts a whole language.
+    share = F.create_map(*(F.lit(x) for lang, count in ids for x in (lang, DRAWN * TRAIN_DOCS / max(1, count))))
     data = F.encode(F.col(text_col), "UTF-8")
     room = F.greatest(F.octet_length(text_col) - WINDOW, F.lit(0))
     cuts = [data.substr((uniform(i, id_col) * room).cast("int") + 1, F.lit(WINDOW)) for i in range(DOC_WINDOWS)]
-    order = Window.partitionBy("lang").orderBy("at", "id")
     rows = (
-        labelled.filter(F.col(lang_col).isNotNull() & has_letter(F.col(text_col)))
-        .select(F.col(lang_col).alias("lang"), uniform(-1, id_col).alias("at"), F.col(id_col).alias("id"), F.array(*cuts).alias("cuts"))
-        .withColumn("n", F.row_number().over(order))
+        taught.filter(uniform(-1, id_col) <= share[F.col(lang_col)])
+        .groupBy(F.col(lang_col).alias("lang"), uniform(-1, id_col).alias("at"), F.col(id_col).alias("id"))
+        .agg(F.min(F.array(*cuts)).alias("cuts"))
+        .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("at", "id")))
         .filter(F.col("n") <= TRAIN_DOCS)
         .orderBy("lang", "n")
         .collect()
     )
     cuts = [(bytes(c), r["lang"]) for r in rows for c in r["cuts"] if c]
-    windows = np.concatenate([to_windows(c) for c, _ in cuts]) if cuts else np.zeros((0, WINDOW), np.uint8)
-    return windows, [lang for _, lang in cuts]
+    return np.concatenate([to_windows(c) for c, _ in cuts]), [lang for _, lang in cuts]
 
 
 def has_letter(text: Column) -> Column:
