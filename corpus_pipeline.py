@@ -30,8 +30,11 @@ def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents without the lines that at least ten of them have; ``n_chars`` follows the text."""
-    return drop_frequent_lines(docs).withColumn("n_chars", F.char_length("text").cast("bigint")).select(docs.columns)
+    """All documents, with each line that at least ten of them have only in the first of these; ``n_chars`` follows the text.
+
+    So the lines of a text with many copies stay, in its first copy.
+    """
+    return drop_frequent_lines(docs, keep_first=True).withColumn("n_chars", F.char_length("text").cast("bigint")).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

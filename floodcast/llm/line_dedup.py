@@ -48,10 +48,11 @@ def line_occurrences(docs: DataFrame, min_chars: int, id_col: str, text_col: str
 
 
 def dropped_line_bitmaps(
-    docs: DataFrame, min_documents: int = 10, min_chars: int = 1, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, min_documents: int = 10, min_chars: int = 1, id_col: str = "doc_id", text_col: str = "text", keep_first: bool = False
 ) -> DataFrame:
     """Bitmaps of the lines to drop: those whose key is found in at least ``min_documents`` documents.
 
+    With ``keep_first`` the document with the smallest id of them keeps the line.
     Returns (doc, text_hash, dropped array<bigint>) for documents that lose a line.
     Line ``i`` is bit ``i % 64`` of word ``i / 64``; words after the last set bit are left out.
     """
@@ -65,15 +66,18 @@ def dropped_line_bitmaps(
     shards = F.filter(F.sequence(F.lit(0), F.lit(SHARDS - 1)), lambda shard: F.getbit(F.col("shards"), shard) == 1)
     frequent = (
         marked.groupBy("hash_a", "hash_b")
-        .agg(F.count_if("first").alias("documents"), F.bit_or(one_bit(F.col("shard"))).alias("shards"))
+        .agg(F.count_if("first").alias("documents"), F.bit_or(one_bit(F.col("shard"))).alias("shards"), F.min("doc").alias("keeper"))
         .filter(F.col("documents") >= min_documents)
-        .select("hash_a", "hash_b", F.explode(shards).alias("shard"))
+        .select("hash_a", "hash_b", F.explode(shards).alias("shard"), "keeper")
     )
+    if keep_first:
+        dropped = occurrences.join(frequent, places).filter(~F.col("doc").eqNullSafe(F.col("keeper")))
+    else:
+        dropped = occurrences.join(frequent, places, "left_semi")
     word = F.floor(F.col("position") / WORD_BITS).cast("int")
     bit = one_bit(F.col("position") % WORD_BITS)
     words = (
-        occurrences.join(frequent, places, "left_semi")
-        .groupBy("doc", "text_hash", word.alias("word"))
+        dropped.groupBy("doc", "text_hash", word.alias("word"))
         .agg(F.bit_or(bit).alias("bits"))
     )
     sparse = words.groupBy("doc", "text_hash").agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("words"))
@@ -91,17 +95,18 @@ def dropped_line_bitmaps(
 
 
 def drop_frequent_lines(
-    docs: DataFrame, min_documents: int = 10, min_chars: int = 1, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, min_documents: int = 10, min_chars: int = 1, id_col: str = "doc_id", text_col: str = "text", keep_first: bool = False
 ) -> DataFrame:
     """``docs`` without the lines found in many documents.
 
     A line counts once per document id, however often it stands there and however
-    often the row is repeated; all its occurrences go. Adds ``n_lines`` (before
+    often the row is repeated; all its occurrences go. With ``keep_first`` they stay in
+    the document with the smallest id that has the line, so its content isn't lost. Adds ``n_lines`` (before
     dropping) and ``n_dropped``. Other columns stay as they are. A null or empty text
     is one empty line and comes back as an empty text; lines with keys of fewer than
     ``min_chars`` code points always stay. Rows with a null id count as one document.
     """
-    bitmaps = dropped_line_bitmaps(docs, min_documents, min_chars, id_col, text_col)
+    bitmaps = dropped_line_bitmaps(docs, min_documents, min_chars, id_col, text_col, keep_first)
     bitmaps = bitmaps.select(*(F.col(c).alias(f"__{c}") for c in bitmaps.columns))
     joined = docs.join(
         bitmaps,

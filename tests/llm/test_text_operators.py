@@ -13,6 +13,7 @@ import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from floodcast.llm import simhash
 from floodcast.llm.language_id import identify_languages
 from floodcast.llm.licences import scan_licences
@@ -54,6 +55,13 @@ def test_a_repeated_row_counts_as_one_document(spark):
     assert {r["n_dropped"] for r in drop_frequent_lines(docs, min_documents=3).collect()} == {2}
 
 
+def test_a_text_with_many_copies_keeps_one(spark):
+    docs = make(spark, ["own 1\nshared", *["a text\nwith Copies\na text"] * 12, "own 2\n WITH copies"]).withColumn("n_chars", F.lit(0))
+    left = corpus_pipeline.without_shared_lines(spark, docs, "")
+    assert {r["doc_id"]: r["text"] for r in left.collect()} == {0: "own 1\nshared", 1: "a text\nwith Copies\na text", **dict.fromkeys(range(2, 13), ""), 13: "own 2"}
+    assert "a text\nwith Copies\na text" in {r["text"] for r in corpus_pipeline.one_of_each_group(spark, left, "").collect()}
+
+
 def brute_print(text, shingle):
     words = re.findall(r"[^\x20\x09-\x0D]+", fold(text or ""))
     shingles = [" ".join(words[i : i + shingle]) for i in range(max(1, len(words) - shingle + 1))] if words else []
