@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodcast.llm.common import shared_dir
-from floodcast.llm.language_id import UNKNOWN, identify_languages
+from floodcast.llm.language_id import has_letter, identify_languages
 from floodcast.llm.line_dedup import drop_frequent_lines
 from floodcast.llm.mixing import mix_sources
 from floodcast.llm.pieces import encode_texts, row_key
@@ -24,8 +24,8 @@ from floodcast.sources.tables import read_table
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told. The prediction fills a missing ``lang``."""
-    found = identify_languages(docs, docs).filter(F.col("lang_pred") != UNKNOWN)
+    """Documents with a letter. The prediction fills a missing ``lang``; without any labels to learn from it is ``und``."""
+    found = identify_languages(docs, docs).filter(has_letter(F.col("text")))
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

@@ -172,6 +172,12 @@ def test_language_is_learned_from_labelled_texts(spark, sf_mid):
     assert {r["lang_pred"] for r in identify_languages(make(spark, ["text"]), docs.limit(0)).collect()} == {"und"}
 
 
+def test_documents_without_any_labels_stay(spark):
+    docs = make(spark, ["some text", None, "12 !?", "", "other text"]).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.in_a_language(spark, docs, "").collect()
+    assert {(r["doc_id"], r["lang"]) for r in kept} == {(0, "und"), (4, "und")}
+
+
 def test_licences_are_inherited_from_the_nearest_folder(spark):
     filler = "Some words about nothing in particular, and more of them."
     files = {
