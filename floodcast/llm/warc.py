@@ -22,7 +22,7 @@ from floodcast.llm.common import checkpointed
 
 MAGIC = b"WARC/1.0\r\n"
 CHUNK_BYTES = 16 << 20
-MAX_HEADER = 1 << 20
+HEADER_BYTES = 4096  # read at first; a longer header takes further reads
 BATCH_BYTES = 4 << 20
 #: Rows of 16 bytes up to which the list of revisits is sent to all tasks; beyond it the pages are shuffled.
 SMALL_LIST = 200_000
@@ -81,17 +81,18 @@ def open_file(path: str):
 
 
 def header_at(file, start: int) -> tuple[dict[str, str], int] | None:
-    """Fields of the record header at ``start`` and where its block begins; None if there is no whole header."""
-    for size in (4096, MAX_HEADER):
-        data = file.read_at(max(0, min(size, file.size() - start)), start)
-        if (end := data.find(b"\r\n\r\n")) >= 0:
-            break
-    else:
+    """Fields of the record header at ``start``, however long, and where its block begins; None if there is no whole header."""
+    left = max(0, file.size() - start)
+    data = file.read_at(min(HEADER_BYTES, left), start)
+    if not data.startswith(MAGIC):
         return None
+    while (end := data.find(b"\r\n\r\n")) < 0:
+        if len(data) == left:
+            return None
+        data += file.read_at(min(len(data), left - len(data)), start + len(data))
     lines = data[:end].decode("utf-8", "replace").split("\r\n")
     fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines[1:])}
-    good = data.startswith(MAGIC) and fields.get("content-length", "").isdecimal()
-    return (fields, start + end + 4) if good else None
+    return (fields, start + end + 4) if fields.get("content-length", "").isdecimal() else None
 
 
 def candidates(path: str, begin: int, end: int) -> pd.DataFrame:
@@ -172,7 +173,7 @@ def read_archives(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES
             for name, start in zip(batch["path"], batch["start"]):
                 for record in records_from(name, start, (start // chunk_bytes + 1) * chunk_bytes):
                     rows.append(record)
-                    size += len(record[-1])
+                    size += len(record[-1]) + len(record[4] or "")
                     if size > BATCH_BYTES:
                         yield pd.DataFrame(rows, columns=names)
                         rows, size = [], 0

@@ -81,6 +81,15 @@ def test_archives_give_back_every_page(spark, scratch):
             assert bytes(r["payload"]) == (b"" if i in (4, 9) else data)
 
 
+def test_pages_with_very_long_urls_are_read_back(spark, scratch):
+    urls = ["http://h/0", "http://h/" + "a" * (5 << 19), "http://h/2"]
+    pages = spark.createDataFrame([(i, u, f"page {i}") for i, u in enumerate(urls)], "page_id long, url string, html string")
+    write_archives(pages.coalesce(1), f"{scratch}/archives")
+    for chunk in (1 << 20, 1 << 24):
+        rows = read_archives(spark, f"{scratch}/archives", chunk).collect()
+        assert sorted((r["target_uri"], bytes(r["payload"])) for r in rows) == sorted((u, b"page %d" % i) for i, u in enumerate(urls))
+
+
 def test_rules_come_before_the_score(spark):
     urls = ["http://a.net/x", "http://net", "https://WWW.example.net/en/1?x=/", "http://notexample.com/de/", "http://m.example.com/de/#a", None, "no url", "http://casinowin.org/1", "http://quiet.org/1"]
     words = "win quiet example the " * 50
