@@ -1,7 +1,7 @@
 """Licence scan of files: TF-IDF cosine to templates, then inheritance from the nearest folder above.
 
-A file's own licence comes from its lines and from its text as a whole, whichever is most like a
-template. Files without one take the licence of the nearest folder above them that
+A file's own licence comes from its lines, from blocks of adjacent lines and from its text as a whole,
+whichever is most like a template. Files without one take the licence of the nearest folder above them that
 has a licence file.
 """
 
@@ -12,12 +12,27 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floodcast.llm.common import checkpointed
 
+FREE = "is free software; you can redistribute it and/or modify it under the terms of the GNU"
+PUBLISHED = "as published by the Free Software Foundation"
+LATER = "of the License, or (at your option) any later version"
+BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+    "in the documentation and/or other materials provided with the distribution. "
+)
+NO_NAMES = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission. "
+)
+AS_IS = "This software is provided by the copyright holders and contributors as is"
 #: Notices by which files and licence files state their licence, by SPDX identifier.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -37,9 +52,33 @@ TEMPLATES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC0-1.0", "Released into the public domain under CC0 1.0"),
+    ("GPL-3.0", f"This program {FREE} General Public License {PUBLISHED}, either version 3 {LATER}"),
+    ("GPL-3.0", f"This program {FREE} General Public License version 3 {PUBLISHED}"),
+    ("GPL-2.0", f"This program {FREE} General Public License {PUBLISHED}; either version 2 {LATER}"),
+    ("GPL-2.0", f"This program {FREE} General Public License version 2 {PUBLISHED}"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("LGPL-3.0", f"This library {FREE} Lesser General Public License {PUBLISHED}; either version 3 {LATER}"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.1", f"This library {FREE} Lesser General Public License {PUBLISHED}; either version 2.1 {LATER}"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-2.0", f"This library {FREE} Library General Public License {PUBLISHED}; either version 2 {LATER}"),
+    ("LGPL-2.0", "GNU Library General Public License Version 2, June 1991"),
+    ("AGPL-3.0", f"This program {FREE} Affero General Public License {PUBLISHED}, either version 3 {LATER}"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("BSD-2-Clause", BSD + AS_IS),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", BSD + NO_NAMES + AS_IS),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("BSL-1.0", "Boost Software License Version 1.0, August 17th, 2003"),
 )
 WORD = re.compile(r"[a-z0-9]+")
 VOCABULARY = frozenset(w for _, text in TEMPLATES for w in WORD.findall(text.lower()))
+#: Words up to which adjacent lines are a block: the longest template and some words around it.
+BLOCK_WORDS = 20 + max(len(WORD.findall(text.lower())) for _, text in TEMPLATES)
+SECTION_LINES = 512
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
 
 
@@ -65,39 +104,67 @@ class Matcher:
     def __init__(self, files_with: Counter, files: int):
         self.highest = math.log(files + 1) + 1
         self.idf = {w: math.log((files + 1) / (files_with[w] + 1)) + 1 for w in VOCABULARY}
-        self.templates: dict[str, list[tuple[int, float]]] = {}
+        self.place = {w: n for n, w in enumerate(sorted(VOCABULARY))}
+        self.parts = np.zeros((len(self.place) + 1, len(TEMPLATES)))  # the last row is for words that no template has
         for i, (_, text) in enumerate(TEMPLATES):
-            weights = {w: n * self.idf[w] for w, n in Counter(WORD.findall(text.lower())).items()}
-            norm = math.hypot(*weights.values())
-            for w, x in weights.items():
-                self.templates.setdefault(w, []).append((i, x / norm))
+            for w, n in Counter(WORD.findall(text.lower())).items():
+                self.parts[self.place[w], i] = n * self.idf[w]
+        self.parts /= np.linalg.norm(self.parts, axis=0)
+        self.weights = np.array([*(self.idf[w] for w in self.place), self.highest])
 
     def best(self, words: list[str]) -> tuple[float, str | None]:
         """The score and licence of the nearest template; the first one on ties."""
         known = Counter(w for w in words if w in self.idf)
-        scores: Counter = Counter()
-        square = (len(words) - known.total()) * self.highest**2
-        for w, n in known.items():
-            weight = n * self.idf[w]
-            square += weight * weight
-            for i, x in self.templates[w]:
-                scores[i] += weight * x
-        if not scores:
+        if not known:
             return 0.0, None
-        top = min(scores, key=lambda i: (-scores[i], i))
-        return min(1.0, scores[top] / math.sqrt(square)), TEMPLATES[top][0]
+        weights = np.array([n * self.idf[w] for w, n in known.items()])
+        scores = weights @ self.parts[[self.place[w] for w in known]]
+        top = int(scores.argmax())
+        square = (len(words) - known.total()) * self.highest**2 + float(weights @ weights)
+        return min(1.0, float(scores[top]) / math.sqrt(square)), TEMPLATES[top][0]
+
+    def best_block(self, lines: list[list[str]], least: float) -> tuple[float, str | None]:
+        """The best score above ``least`` of two or more adjacent lines, and its licence; lines without words don't part others.
+
+        A block's length is at least what it would be if all its words differed. That bound comes from running
+        sums; only blocks that can pass by it are scored.
+        """
+        top: tuple[float, str | None] = (least, None)
+        present = [self.place[w] for w in VOCABULARY & set().union(*lines)]
+        if (self.parts[present] ** 2).sum(axis=0).max() <= least**2:
+            return top
+        lines = [line[: BLOCK_WORDS + 1] for line in lines if line]
+        for first in range(0, len(lines), SECTION_LINES):
+            part = lines[first : first + SECTION_LINES + BLOCK_WORDS]
+            ends = np.cumsum([0, *map(len, part)])
+            words = np.array([self.place.get(w, -1) for line in part for w in line])
+            running = lambda x: np.concatenate([np.zeros_like(x[:1]), np.cumsum(np.add.reduceat(x, ends[:-1]), axis=0)])
+            products = running(self.parts[words] * self.weights[words, None])
+            squares = running(self.weights[words] ** 2)
+            start = np.arange(min(SECTION_LINES, len(part)))
+            for count in range(2, len(part) + 1):
+                start = start[start + count <= len(part)]
+                start = start[ends[start + count] - ends[start] <= BLOCK_WORDS]
+                if not len(start):
+                    break
+                bound = (products[start + count] - products[start]).max(axis=1) / np.sqrt(squares[start + count] - squares[start])
+                for i in start[bound > top[0]]:
+                    top = max(top, self.best([w for line in part[i : i + count] for w in line]), key=lambda x: x[0])
+        return top
 
     def scan(self, text: str | None, least: float) -> tuple[str | None, float]:
         lines = [WORD.findall(line) for line in (text or "").lower().split("\n")]
         found = max(map(self.best, [*lines, [w for line in lines for w in line]]), key=lambda x: x[0])
+        block = self.best_block(lines, max(found[0], least))
+        found = block if block[1] else found
         return (found[1] if found[0] >= least else None), found[0]
 
 
 def scan_licences(files: DataFrame, least_cosine: float = 0.7, path_col: str = "path", text_col: str = "text") -> DataFrame:
     """``files`` with ``own_licence``, ``cosine``, ``licence`` and ``inherited_from``.
 
-    ``own_licence`` is what the text states, null if no line of it and not the whole is at least ``least_cosine``
-    like a template. ``licence`` is that or else the licence of the nearest folder above, then
+    ``own_licence`` is what the text states, null if no line or block of lines and not the whole is at least ``least_cosine``
+    like a template. ``cosine`` is the highest of these; blocks count in it only above ``least_cosine``. ``licence`` is that or else the licence of the nearest folder above, then
     named by ``inherited_from`` (the top folder is an empty string). If a folder has several licence files, the
     first by name with a licence counts. Null or empty texts state nothing; null paths inherit nothing. Repeated
     rows get equal results.

@@ -198,6 +198,45 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
     }
 
 
+def test_standard_notices_are_found_in_wrapped_headers(spark):
+    free = "# Copyright (C) 2020 Some Body\n#\n# This {0} is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {1} as published by\n# the Free Software Foundation, either version {2} of the License, or\n# (at your option) any later version.\n#\n# This {0} is distributed in the hope that it will be useful,\nimport os\n"
+    bsd = """Copyright (c) 2020, Some Body
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED."""
+    names = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+    title = "                    GNU {}\n                       Version {}\n\n Copyright (C) Free Software Foundation, Inc.\n"
+    files = [
+        ("GPL-3.0", free.format("program", "General Public License", 3)),
+        ("GPL-2.0", free.format("program", "General Public License", 2)),
+        ("LGPL-2.1", free.format("library", "Lesser General Public License", 2.1)),
+        ("AGPL-3.0", free.format("program", "Affero General Public License", 3)),
+        ("GPL-2.0", title.format("GENERAL PUBLIC LICENSE", "2, June 1991")),
+        ("GPL-3.0", title.format("GENERAL PUBLIC LICENSE", "3, 29 June 2007")),
+        ("LGPL-3.0", title.format("LESSER GENERAL PUBLIC LICENSE", "3, 29 June 2007")),
+        ("BSD-2-Clause", bsd.format("")),
+        ("BSD-3-Clause", bsd.format(names)),
+        *[(None, f"The program of the evening is free, and the library\nis open to the general public in version {i}.\n" * 3) for i in range(40)],
+    ]
+    table = spark.createDataFrame([(f"{i}/x", t, e) for i, (e, t) in enumerate(files)], "path string, text string, expected string")
+    found = scan_licences(table).orderBy(F.col("path")).collect()
+    assert [(r["path"], r["own_licence"]) for r in found] == [(r["path"], r["expected"]) for r in found]
+
+
 @pytest.mark.parametrize("operator", [drop_frequent_lines, near_duplicates, lambda d: mix_sources(d, F.length("text"), F.lit(None)), lambda d: identify_languages(d, d.withColumn("lang", F.lit("x")))])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(make(spark, ["x"]).limit(0)).count() == 0
