@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
 SPACE = "▁"  # how the vocabulary writes a blank
-#: A word with its blank, cut after 64 characters; line ends and further blanks stand alone.
-WORD = re.compile(" ?[^ \n]{1,64}|[ \n]")
+#: A word with its blank, or the further blanks before it, each cut after 64 characters; line ends stand alone.
+WORD = re.compile(" ?[^ \n]{1,64}| {1,64}(?= [^ \n])| {1,64}|\n")
 CHUNK_CHARS = 1 << 20
 BATCH_WORDS, PART_ROWS = 120_000, 256
 
@@ -33,7 +33,7 @@ BATCH_WORDS, PART_ROWS = 120_000, 256
 def read_pieces(model_file: str) -> list[tuple[bytes | None, float | None]]:
     """The bytes and log probability of each piece id.
 
-    Control pieces and unused ones have no bytes; pieces that stand for one byte of a
+    Control pieces, unused ones and those that go on after a word have no bytes; pieces that stand for one byte of a
     character that the vocabulary lacks have no probability.
 
     Models of the BPE kind hold the rank of a piece instead of its probability; by
@@ -47,7 +47,7 @@ def read_pieces(model_file: str) -> list[tuple[bytes | None, float | None]]:
         piece = model.id_to_piece(i)
         if model.is_byte(i):
             found.append((bytes([int(piece[3:5], 16)]), None))
-        elif model.is_control(i) or model.is_unknown(i) or model.is_unused(i) or SPACE in piece[1:]:
+        elif model.is_control(i) or model.is_unknown(i) or model.is_unused(i) or (SPACE in piece[1:] and piece.strip(SPACE)):
             found.append((None, None))
         else:
             found.append((piece.replace(SPACE, " ").encode(), -float(np.log1p(-score)) if ranked else score))

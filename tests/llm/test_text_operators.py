@@ -144,6 +144,17 @@ def test_pieces_are_lossless_reproducible_and_varied(spark):
     assert library.decode(rows[len(texts) - 1]["piece_ids"]) == texts[-1]
 
 
+def test_runs_of_blanks_become_longer_pieces(spark):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    texts = [f"if x:\n{' ' * n}y = 1{' ' * n}\n" for n in (1, 2, 9, 64, 65, 66, 130, 200)]
+    rows = encode_texts(make(spark, texts * 20), model, row_key("doc_id")).withColumn("back", decoder(model)("piece_ids")).orderBy("doc_id").collect()
+    assert [r["back"] for r in rows] == texts * 20 and all(r["lossless"] for r in rows)
+    assert any(library.id_to_piece(i) == "▁" * 8 for r in rows for i in r["piece_ids"])
+    run = library.piece_to_id("▁" * 8)
+    assert spark.createDataFrame([([run],)], "ids array<int>").select(decoder(model)("ids")).first()[0] == " " * 7
+
+
 def test_segmentations_are_drawn_by_their_probability(spark):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     from floodcast.llm.pieces import read_pieces
