@@ -8,8 +8,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floodcast.llm.alignment import align_tokens, link_counts, support
 from floodcast.llm.ann import nearest_neighbours
-from floodcast.llm.common import checkpointed, shared_dir
+from floodcast.llm.common import checkpointed, shared_dir, stored
 from floodcast.llm.language_id import identify_languages
 from floodcast.llm.line_dedup import drop_frequent_lines
 from floodcast.llm.mixing import mix_sources
@@ -76,6 +77,17 @@ def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("doc_id", F.size("piece_ids").cast("bigint").alias("n_pieces"), "piece_ids", "lossless")
 
 
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual the pairs are that end together."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    aligned = align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    kept = stored(aligned.select("doc_id", "n_a", "n_b", digest.alias("groups_sha256"), "links"))
+    links = F.size("links").cast("bigint")  # a group has one pair of tokens that end together
+    counted = kept.withColumn("support", support(link_counts(kept)))
+    return counted.select("doc_id", "n_a", "n_b", links.alias("n_groups"), links.alias("n_links"), "support.*", "groups_sha256")
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector by Euclidean distance, found by the multi-index."""
     vectors = read_table(spark, data_dir, "embeddings")
