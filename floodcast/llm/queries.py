@@ -18,6 +18,7 @@ from floodcast.llm.pieces import encode_texts, row_key
 from floodcast.llm.simhash import near_duplicates
 from floodcast.llm.topk import exact_top_k
 from floodcast.llm.url_filter import judge_urls
+from floodcast.llm.vector_groups import near_duplicate_vectors
 from floodcast.llm.warc import read_archives, write_archives
 from floodcast.sources.tables import read_table
 
@@ -94,6 +95,14 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(vectors, F.col("vec_id") % 100 == 0, 10, vector_col="embedding")
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group of every vector, with its smallest member kept."""
+    found = near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), 0.9, vector_col="embedding")
+    return found.select(
+        F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept")
+    )
+
+
 def highest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty highest inner products of every twentieth vector, on components in steps of 1/64."""
     vectors = read_table(spark, data_dir, "embeddings")
