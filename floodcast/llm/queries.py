@@ -14,6 +14,7 @@ from floodcast.llm.common import checkpointed, shared_dir, stored
 from floodcast.llm.language_id import identify_languages
 from floodcast.llm.line_dedup import drop_frequent_lines
 from floodcast.llm.mixing import mix_sources
+from floodcast.llm.phrases import collocations
 from floodcast.llm.pieces import encode_texts, row_key
 from floodcast.llm.simhash import near_duplicates
 from floodcast.llm.topk import exact_top_k
@@ -71,6 +72,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most often beyond chance."""
+    return collocations(read_table(spark, data_dir, "documents"), 2000)
+
+
 def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampled piece ids of every document, and whether they decode to its text."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
