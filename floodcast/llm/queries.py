@@ -109,13 +109,21 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def in_steps(vector: Column, steps: int) -> Column:
+    """Each component times ``steps``, rounded down; kept as a double, since large ones don't fit into a long."""
+
+    def down(x: Column) -> Column:
+        scaled = x.cast("double") * steps
+        cut = scaled % 1.0  # 0 for all large numbers; it has the sign of the number
+        return F.when(F.abs(scaled) < float("inf"), scaled - cut - F.when(cut < 0, 1.0).otherwise(0.0)).otherwise(x.cast("double"))
+
+    return F.transform(vector, down)
+
+
 def highest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty highest inner products of every twentieth vector, on components in steps of 1/64."""
     vectors = read_table(spark, data_dir, "embeddings")
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < 2.0**20))
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
-    steps = vectors.filter(finite).select("vec_id", whole.alias("vector"))
-    return exact_top_k(steps, F.col("vec_id") % 20 == 0, 20)
+    return exact_top_k(vectors.select("vec_id", in_steps(F.col("embedding"), 64).alias("vector")), F.col("vec_id") % 20 == 0, 20)
 
 
 #: Hosts and paths that are decided without a score.

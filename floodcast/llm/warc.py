@@ -24,8 +24,10 @@ MAGIC = b"WARC/1.0\r\n"
 CHUNK_BYTES = 16 << 20
 HEADER_BYTES = 4096  # read at first; a longer header takes further reads
 BATCH_BYTES = 4 << 20
-#: Rows of 16 bytes up to which the list of revisits is sent to all tasks; beyond it the pages are shuffled.
+#: Revisits (two ids and a digest each) up to which their list is sent to all tasks; beyond it the pages are shuffled.
 SMALL_LIST = 200_000
+#: Tasks that read archives at most; each reads one chunk after another.
+MOST_TASKS = 50_000
 
 
 def write_archives(pages: DataFrame, path: str, least_bytes: int = 100, date: str = "1970-01-01T00:00:00Z", id_col: str = "page_id",
@@ -81,7 +83,11 @@ def open_file(path: str):
 
 
 def header_at(file, start: int) -> tuple[dict[str, str], int] | None:
-    """Fields of the record header at ``start``, however long, and where its block begins; None if there is no whole header."""
+    """Fields of the record header at ``start``, however long, and where its block begins.
+
+    None if there is no whole header, or if the record would end beyond the file: then it is
+    cut off, or a payload holds this line.
+    """
     left = max(0, file.size() - start)
     data = file.read_at(min(HEADER_BYTES, left), start)
     if not data.startswith(MAGIC):
@@ -92,7 +98,10 @@ def header_at(file, start: int) -> tuple[dict[str, str], int] | None:
         data += file.read_at(min(len(data), left - len(data)), start + len(data))
     lines = data[:end].decode("utf-8", "replace").split("\r\n")
     fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines[1:])}
-    return (fields, start + end + 4) if fields.get("content-length", "").isdecimal() else None
+    length = fields.get("content-length", "").lstrip("0") or "0" * ("content-length" in fields)
+    if not (length.isascii() and length.isdecimal() and len(length) < 19) or start + end + 8 + int(length) > file.size():
+        return None
+    return fields | {"content-length": length}, start + end + 4
 
 
 def candidates(path: str, begin: int, end: int) -> pd.DataFrame:
@@ -122,8 +131,6 @@ def records_from(path: str, start: int, end: int) -> Iterator[tuple]:
         while start < end and (head := header_at(file, start)):
             fields, block = head
             length = int(fields["content-length"])
-            if block + length + 4 > file.size():
-                return
             http, _, payload = file.read_at(length, block).partition(b"\r\n\r\n")
             sizes = [x.partition(b":")[2] for x in http.lower().split(b"\r\n") if x.startswith(b"content-length:")]
             yield (
@@ -148,7 +155,8 @@ def read_archives(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES
     lacks are null; empty files have no records.
     """
     files = checkpointed(spark.read.format("binaryFile").load(path).select("path", "length").filter("length > 0"))
-    most = files.agg(F.max("length")).first()[0] or 0
+    number = F.ceil(F.col("length") / chunk_bytes)
+    most, tasks = files.agg(F.coalesce(F.max(number), F.lit(1)), F.least(F.coalesce(F.sum(number), F.lit(1)), F.lit(MOST_TASKS))).first()
     starts = F.sequence(F.lit(0).cast("bigint"), F.col("length") - 1, F.lit(chunk_bytes).cast("bigint"))
     chunks = files.select("path", F.explode(starts).alias("begin"))
 
@@ -158,10 +166,10 @@ def read_archives(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES
                 if len(found := candidates(name, begin, begin + chunk_bytes)):
                     yield found
 
-    spread = chunks.repartition("path", "begin")
+    spread = chunks.repartition(tasks, "path", "begin")
     hops = checkpointed(spread.mapInPandas(find, "path string, start bigint, leaves bigint"))
     reached = files.select("path", F.lit(0).cast("bigint").alias("start"))
-    for _ in range(math.ceil(math.log2(max(1, -(-most // chunk_bytes))))):
+    for _ in range(math.ceil(math.log2(most))):
         further = reached.join(hops, ["path", "start"]).select("path", F.col("leaves").alias("start"))
         reached = checkpointed(reached.unionByName(further).distinct())
         after = hops.select("path", F.col("start").alias("leaves"), F.col("leaves").alias("then"))
@@ -180,4 +188,4 @@ def read_archives(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES
         if rows:
             yield pd.DataFrame(rows, columns=names)
 
-    return reached.repartition("path", "start").mapInPandas(read, RECORDS)
+    return reached.repartition(tasks, "path", "start").mapInPandas(read, RECORDS)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import math
+from fractions import Fraction
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from floodcast.llm.ann import nearest_neighbours
+from floodcast.llm.queries import in_steps
 from floodcast.llm.topk import exact_top_k
 from floodcast.llm.url_filter import judge_urls, split_name
 from floodcast.llm.warc import MAGIC, read_archives, write_archives
@@ -43,6 +46,18 @@ def test_top_k_is_exact_with_ties_to_the_smaller_id(spark):
         assert got == [(i, scores[i]) for i in order]
 
 
+def test_top_k_keeps_vectors_with_large_components(spark):
+    values = [[3e6, 1.0], [-3e6, 2.5], [0.5, 0.25], [1e19, 1.0], [-1e19, 2.0], [1e308, 0.0], [2.0**53, 7.0], [float("inf"), 1.0], [1.0, None]]
+    table = spark.createDataFrame([(i, v, "") for i, v in enumerate(values)], VECTORS)
+    found = by_query(exact_top_k(table.withColumn("vector", in_steps(F.col("vector"), 64)), F.lit(True), 8))
+    whole = [[math.floor(Fraction(x) * 64) for x in v] if i != 5 else [int(1e308), 0] for i, v in enumerate(values[:7])]
+    limit = lambda score: max(-(2**63), min(2**63 - 1, score))
+    assert sorted(found) == list(range(7))
+    for q, got in found.items():
+        scores = {i: limit(sum(a * b for a, b in zip(whole[q], v))) for i, v in enumerate(whole) if i != q}
+        assert got == sorted(scores.items(), key=lambda r: (-r[1], r[0]))
+
+
 def test_multi_index_finds_near_vectors(spark):
     rows, odd = odd_vectors(8, seed=1)
     odd += [(902, [float("nan")] * 8, ""), (903, [float("inf")] * 8, ""), (904, [0.0] * 8, ""), (905, [1.0], "")]
@@ -81,6 +96,23 @@ def test_archives_give_back_every_page(spark, scratch):
             assert bytes(r["payload"]) == (b"" if i in (4, 9) else data)
 
 
+def test_payloads_that_claim_impossible_lengths_are_no_records(spark, scratch):
+    claims = ["9" * 20, "9" * 5000, "0" * 5000 + "3", "99999999", "", "-1", "٣"]
+    html = [f"{MAGIC.decode()}Content-Length: {n}\r\n\r\nabc\r\n\r\n" for n in claims]
+    pages = spark.createDataFrame([(i, "http://h/", h) for i, h in enumerate(html)], "page_id long, url string, html string")
+    write_archives(pages.coalesce(1), f"{scratch}/archives")
+    for chunk in (64, 1 << 20):
+        rows = read_archives(spark, f"{scratch}/archives", chunk)
+        assert sorted(bytes(r["payload"]).decode() for r in rows.collect()) == sorted(html)
+
+
+def test_chunks_are_read_by_many_tasks(spark, scratch):
+    pages = spark.range(200).selectExpr("id as page_id", "'http://h/' as url", "repeat(concat('page ', id, ' '), 100) as html")
+    write_archives(pages.coalesce(1), f"{scratch}/archives")
+    rows = read_archives(spark, f"{scratch}/archives", 10_000)
+    assert rows.count() == 200 and rows.select(F.spark_partition_id()).distinct().count() > 5
+
+
 def test_pages_with_very_long_urls_are_read_back(spark, scratch):
     urls = ["http://h/0", "http://h/" + "a" * (5 << 19), "http://h/2"]
     pages = spark.createDataFrame([(i, u, f"page {i}") for i, u in enumerate(urls)], "page_id long, url string, html string")
