@@ -137,10 +137,8 @@ def phrase_counts(texts: DataFrame, depth: int, least: int) -> DataFrame:
         for lang, words, starts in by_lang(batches, 1):
             count = Counter(words[:starts])
             count.pop(END, None)
-            names = list(count)
-            yield pd.DataFrame({
-                "lang": lang, "phrase": [w.decode("utf-8") for w in names], "count": list(count.values()), "bit": [bit_of(lang, w) for w in names]
-            })
+            rows = [(lang, w.decode("utf-8"), n, bit_of(lang, w)) for w, n in count.items()]
+            yield pd.DataFrame(rows, columns=["lang", "phrase", "count", "bit"])
 
     words = texts.mapInPandas(count_words, "lang string, phrase string, count bigint, bit bigint")
     words = checkpointed(words.groupBy("lang", "phrase").agg(F.sum("count").alias("count"), F.first("bit").alias("bit")))
