@@ -14,6 +14,8 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floodcast.operators.quantiles import exact_quantiles
+
 
 def isotonic_table(df: DataFrame, x: str, y: str) -> DataFrame:
     """One row per distinct x: rows, positives, label = positive share."""
@@ -39,8 +41,8 @@ def fit_isotonic(df: DataFrame, x: str, y: str) -> tuple[list[float], list[float
 def quantile_grid(df: DataFrame, col: str, points: int = 101) -> list[float]:
     """Exact quantiles q/(points-1) of ``col`` with linear interpolation (numpy's default)."""
     probs = [i / (points - 1) for i in range(points)]
-    row = df.agg(F.percentile(F.col(col).cast("double"), probs).alias("g")).first()
-    return [float(v) for v in (row["g"] or [])]
+    row = exact_quantiles(df.select(col, F.lit(0).alias("_all")), col, probs, "_all").first()
+    return [float(v) for v in row["quantiles"]] if row else []
 
 
 def approx_quantile_grid(df: DataFrame, col: str, points: int = 101, accuracy: int = 100_000) -> DataFrame:

@@ -1,7 +1,7 @@
 """Model inputs: train/test split, class weights, folds, imputation, scaling, one-hot.
 
 Statistics are learned on the training year only and applied to every row.
-Medians are exact (Spark ``percentile``); scaling uses the population standard
+Medians are exact; scaling uses the population standard
 deviation with 1.0 for constant features.
 """
 
@@ -66,10 +66,10 @@ class FeaturePrep:
 
 def fit_feature_prep_df(train: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """One row per feature: position, exact median of non-null values, mean and population std after filling."""
-    from floodcast.operators.quality import to_long
+    from floodcast.operators.quality import feature_medians, to_long
 
     long = to_long(train, features, keep=())
-    med = long.groupBy("feature").agg(F.percentile("value", 0.5).alias("median"))
+    med = feature_medians(long)
     filled = long.join(F.broadcast(med), on="feature").withColumn("x", F.coalesce("value", "median"))
     stats = filled.groupBy("feature").agg(F.avg("x").alias("mean"), F.stddev_pop("x").alias("_std"))
     pos = F.create_map(*[item for i, f in enumerate(features) for item in (F.lit(f), F.lit(i))])

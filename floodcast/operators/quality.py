@@ -1,11 +1,9 @@
 """Panel diagnostics: feature profiles, target signal, extreme-rain coverage.
 
 Per-feature statistics run on a long (feature, value, y) view of the panel, so
-one partial-aggregating groupBy serves every feature. Exact quantiles use
-Spark's ``percentile``, whose state is a count per distinct value: rain
-amounts carry one decimal and history features are counts and ratios of
-counts, so the distinct values stay bounded as rows grow. The approximate
-variants use ``percentile_approx`` sketches for unbounded value sets.
+one partial-aggregating groupBy serves every feature. Exact quantiles hold a
+bounded number of values at a time (``quantiles``); the approximate variants use
+``percentile_approx`` sketches and read the rows once.
 """
 
 from __future__ import annotations
@@ -17,6 +15,7 @@ from pyspark.sql import functions as F
 
 from floodcast.operators.joins import broadcast_if_small
 from floodcast.operators.metrics import rank_metrics
+from floodcast.operators.quantiles import exact_quantiles
 
 # The 15 continuous model features, in model order.
 FEATURES: tuple[str, ...] = (
@@ -60,7 +59,8 @@ def feature_profile(panel: DataFrame, features: Sequence[str] = FEATURES) -> Dat
 
 def feature_medians(long: DataFrame) -> DataFrame:
     """Exact median of the non-null values of each feature (mean of the middle two for even counts)."""
-    return long.groupBy("feature").agg(F.percentile("value", 0.5).alias("median"))
+    names = long.select("feature").distinct()  # a feature without any value has a null median
+    return names.join(exact_quantiles(long, "value", [0.5], "feature"), "feature", "left").select("feature", F.col("quantiles")[0].alias("median"))
 
 
 def filled_long(panel: DataFrame, features: Sequence[str] = FEATURES, keep: Sequence[str] = ("y",)) -> DataFrame:
@@ -96,7 +96,7 @@ def _lift(long: DataFrame, q90: DataFrame) -> DataFrame:
 def top_decile_lift(panel: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Per feature: exact 0.9 quantile of the filled value, rows at or above it, their flood rate / overall."""
     long = filled_long(panel, features)
-    q90 = long.groupBy("feature").agg(F.percentile("x", 0.9).alias("q90"))
+    q90 = exact_quantiles(long, "x", [0.9], "feature").select("feature", F.col("quantiles")[0].alias("q90"))
     return _lift(long, q90)
 
 

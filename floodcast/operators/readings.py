@@ -25,20 +25,20 @@ DISTRICT_SUFFIX = "구"
 # Trailing windows of the daily table, in days.
 WINDOW_DAYS: tuple[int, ...] = (1, 3, 7, 14, 30)
 
-# Exact sums: amounts are summed as whole micro-millimetres in 64-bit integers,
-# which is exact for amounts with up to six decimals, independent of row order
-# and much cheaper than wide decimals; results are turned back into mm.
+# Exact sums: amounts are summed as whole micro-millimetres, kept as doubles. Up to
+# 9e9 mm such sums are exact and independent of row order, and much cheaper than
+# wide decimals; larger ones are rounded. Results are turned back into mm.
 UNITS_PER_MM = 1_000_000
 
 
 def to_units(c: Column) -> Column:
-    """Amount in mm -> whole micro-millimetres (bigint)."""
-    return F.round(c.cast("double") * UNITS_PER_MM).cast("bigint")
+    """Amount in mm -> whole micro-millimetres."""
+    return F.rint(c.cast("double") * UNITS_PER_MM)
 
 
 def from_units(c: Column) -> Column:
-    """Whole micro-millimetres -> mm (double)."""
-    return c.cast("double") / UNITS_PER_MM
+    """Whole micro-millimetres -> mm."""
+    return c / float(UNITS_PER_MM)
 
 DAILY_COLUMNS = (
     "gu",

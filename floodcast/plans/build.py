@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from floodcast.operators import records as rc
 from floodcast.operators import zones as zn
 from floodcast.plans.panel import daily_and_records
 from floodcast.session import output_root
+from floodcast.sources.csv_files import read_csv, write_csv
 from floodcast.sources.tables import read_table
 from floodcast.sources.versioned import commit_version, new_version
 
@@ -74,6 +77,28 @@ def summarise(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def publish_dataset_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish panel, zone static table and edge list as CSV below ``out_dir``; returns what the files hold.
+
+    Per table: its header, its rows and how many of their cells are empty.
+    """
+    daily, records = daily_and_records(spark, data_dir)
+    tables = {
+        "samples": pn.build_panel(daily, records), "dong_static": zn.zone_static_table(records), "edges": zn.zone_adjacency_edges(records)
+    }
+    root = out_dir or output_root(spark, "csv")
+    found = []
+    for name, df in tables.items():
+        write_csv(df, f"{root}/{name}")
+        written = read_csv(spark, f"{root}/{name}")
+        empty = sum((F.when(F.col(c).isNull() | (F.col(c) == ""), 1).otherwise(0) for c in written.columns), F.lit(0))
+        cells = F.coalesce(F.sum(empty), F.lit(0)).cast("bigint").alias("empty_cells")
+        found.append(written.agg(F.count("*").alias("rows"), cells).select(
+            F.lit(name).alias("file"), F.lit(",".join(written.columns)).alias("header"), "rows", "empty_cells"
+        ))
+    return reduce(DataFrame.unionByName, found)
+
+
 def dataset_build_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the whole batch build, write the six tables atomically and return their sizes."""
     root = write_dataset(spark, data_dir, out_dir or output_root(spark, "dataset"))

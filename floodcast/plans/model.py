@@ -93,7 +93,7 @@ def prepared_sets(spark: SparkSession, data_dir: str, seed: int = SEED):
     return panel, train, test, prep
 
 
-def _scores_by_fold(df: DataFrame, forests: list[Forest], fold_col: str, out: str) -> DataFrame:
+def scores_by_fold(df: DataFrame, forests: list[Forest], fold_col: str, out: str) -> DataFrame:
     """Sigmoid of the margin of forests[fold] for each row (the model that did not see the row)."""
 
     @F.pandas_udf(T.DoubleType())
@@ -138,7 +138,7 @@ def train_run(spark: SparkSession, data_dir: str, params: BoostParams | None = N
     forests = fit_forests(train, n_features, masks, params, monotone_vector(n_features))
     fold_forests, final, cross = forests[:FOLDS], forests[FOLDS], forests[FOLDS + 1:]
 
-    oof = _scores_by_fold(train, fold_forests, "fold", "score").persist(StorageLevel.MEMORY_AND_DISK)
+    oof = scores_by_fold(train, fold_forests, "fold", "score").persist(StorageLevel.MEMORY_AND_DISK)
     iso_x, iso_y, _ = fit_isotonic(oof, "score", "y")
     cross_iso = []
     for k in range(CROSS_FOLDS):

@@ -2,9 +2,11 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from floodcast.operators import readings as rd
 from floodcast.operators.rolling import trailing_rows_sum
 from floodcast.plans import rain, reference_sql
 from oracle import assert_same, duckdb_result
@@ -16,6 +18,14 @@ def test_daily_rain_features_matches_sql(spark, sf_small, odd_dir):
         assert_same(got, duckdb_result(d, reference_sql("daily_rain_features")), key=["gu", "date"])
 
 
+def test_a_huge_reading_does_not_stop_the_daily_table(spark):
+    rows = [("가구청", f"2023-07-01 00:{m}0", amount, "가구청_2023.csv", m + 2) for m, amount in enumerate(["1.5", "1e13", "2.5"])]
+    readings = spark.createDataFrame(rows, "station string, time string, rain10 string, file_name string, line_no int")
+    stations = spark.createDataFrame([], "station string, gu string, kind string")
+    day = rd.daily_rain_features(readings, stations).first()
+    assert day["rain_day"] == pytest.approx(1e13 + 4) and day["rain_max10"] == 1e13 and day["rain_30d"] == pytest.approx(1e13 + 4)
+
+
 def test_blocked_rolling_sum_equals_plain_window(spark):
     # Rows across hours, days and a long gap; one hour with a single row, ties in time with equal amounts.
     base = dt.datetime(2023, 7, 1, 23, 10)
