@@ -9,6 +9,7 @@ its subtree, and reads the count of each phrase from the total of the leaves bel
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -91,6 +92,15 @@ def subtree(rows: np.ndarray, counts: np.ndarray, least: int) -> Iterator[tuple[
             yield rows[first[kept], :depth], total[kept]
 
 
+def packed(rows: np.ndarray) -> bytes:
+    """Rows of small numbers, column by column and compressed; sorted rows take little room that way."""
+    return zlib.compress(rows.T.astype("<i4").tobytes(), 1)
+
+
+def unpacked(data: bytes, columns: int) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), "<i4").reshape(columns, -1).T
+
+
 class Beginnings:
     """Beginnings of suffixes that are extended because too many suffixes share them."""
 
@@ -160,13 +170,15 @@ def phrase_counts(texts: DataFrame, depth: int, least: int) -> DataFrame:
         beginnings.shared |= found
         known.append(shared)
 
-        def extend(batches: Iterator[pd.DataFrame], found: set = found, length: int = length) -> Iterator[pd.DataFrame]:
+        def extend(batches: Iterator[pd.DataFrame], length: int = length) -> Iterator[pd.DataFrame]:
             for lang, words, starts in by_lang(batches, length + 1):
                 distinct, rows = windows(words, starts, length + 1, lang, frequent)
-                rows, counts = leaves(rows[rows[:, length] >= 0], np.ones((rows[:, length] >= 0).sum(), np.int64))
-                names = [b" ".join(distinct[r]) for r in rows]
-                kept = [(lang, n.decode("utf-8"), c) for n, c in zip(names, counts.tolist()) if (lang, n.rpartition(b" ")[0]) in found]
-                yield pd.DataFrame(kept, columns=["lang", "phrase", "count"])
+                shared = np.array([(lang, w) in beginnings.shared for w in distinct])
+                rows = rows[shared[rows[:, 0]]]
+                rows, counts = leaves(rows, np.ones(len(rows), np.int64))
+                kept = np.flatnonzero(beginnings.lengths(rows, distinct, lang) > length) if len(rows) else []
+                named = [(lang, b" ".join(distinct[rows[i]]).decode("utf-8"), int(counts[i])) for i in kept]
+                yield pd.DataFrame(named, columns=["lang", "phrase", "count"])
 
         longer = texts.mapInPandas(extend, "lang string, phrase string, count bigint").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
 
@@ -184,7 +196,7 @@ def phrase_counts(texts: DataFrame, depth: int, least: int) -> DataFrame:
                 part = order[i:j]
                 used, local = np.unique(rows[part], return_inverse=True)
                 local = local.reshape(-1, depth) - (used[0] < 0)
-                out.append((group[part[0]], lang, b" ".join(distinct[used[used >= 0]]), local.astype("<i4").tobytes(), counts[part].astype("<i8").tobytes()))
+                out.append((group[part[0]], lang, b" ".join(distinct[used[used >= 0]]), packed(local), packed(counts[part, None])))
             yield pd.DataFrame(out, columns=["group", "lang", "words", "rows", "counts"])
 
     def count_group(part: pd.DataFrame) -> pd.DataFrame:
@@ -193,9 +205,9 @@ def phrase_counts(texts: DataFrame, depth: int, least: int) -> DataFrame:
             named = [w.split(b" ") for w in rows["words"]]
             ids, distinct = pd.factorize(np.array([w for words in named for w in words], dtype=object))
             to_id = np.split(ids.astype(np.int32), np.cumsum([len(w) for w in named])[:-1])
-            local = [np.frombuffer(r, "<i4").reshape(-1, depth) for r in rows["rows"]]
+            local = [unpacked(r, depth) for r in rows["rows"]]
             suffixes = np.concatenate([np.append(i, np.int32(-1))[x] for i, x in zip(to_id, local)])  # -1 stays -1
-            counts = np.concatenate([np.frombuffer(c, "<i8") for c in rows["counts"]])
+            counts = np.concatenate([unpacked(c, 1)[:, 0] for c in rows["counts"]]).astype(np.int64)
             for nodes, totals in subtree(suffixes, counts, least):
                 found += [(lang, b" ".join(distinct[n]).decode("utf-8"), c) for n, c in zip(nodes, totals.tolist())]
         return pd.DataFrame(found, columns=["lang", "phrase", "count"])
