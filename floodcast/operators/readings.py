@@ -181,6 +181,22 @@ def trailing_day_sums(dense: DataFrame, key: str, value: str, windows: Sequence[
     return out
 
 
+def day_peaks(rows: DataFrame) -> DataFrame:
+    """Per district and date of rows with intensities: total, largest amount, largest 6-row sum and rows."""
+    return rows.groupBy("gu", "date").agg(
+        from_units(F.sum("_amt")).alias("rain_day"),
+        F.max("rain10").alias("rain_max10"),
+        F.max("roll60").alias("rain_max60"),
+        F.count(F.lit(1)).alias("readings"),
+    )
+
+
+def daily_from_rows(rows: DataFrame, windows: Sequence[int] = WINDOW_DAYS) -> DataFrame:
+    """The daily table of typed office rows, as ``daily_rain_features`` describes it."""
+    dense = densify_days(day_peaks(with_intensity(rows, "gu")), "gu", ["rain_day", "rain_max10", "rain_max60"])
+    return trailing_day_sums(dense, "gu", "rain_day", windows).select(*DAILY_COLUMNS)
+
+
 def daily_rain_features(readings: DataFrame, stations: DataFrame, windows: Sequence[int] = WINDOW_DAYS) -> DataFrame:
     """Dense per-district daily rain with peak intensities and trailing windows.
 
@@ -188,15 +204,7 @@ def daily_rain_features(readings: DataFrame, stations: DataFrame, windows: Seque
     largest 10-minute amount, rain_max60 = largest 6-row rolling sum. Dates run
     without gap from the district's first to last date (absent days 0).
     """
-    rows = with_intensity(office_rows(readings, stations), "gu")
-    daily = rows.groupBy("gu", "date").agg(
-        from_units(F.sum("_amt")).alias("rain_day"),
-        F.max("rain10").alias("rain_max10"),
-        F.max("roll60").alias("rain_max60"),
-    )
-    dense = densify_days(daily, "gu", ["rain_day", "rain_max10", "rain_max60"])
-    out = trailing_day_sums(dense, "gu", "rain_day", windows)
-    return out.select(*DAILY_COLUMNS)
+    return daily_from_rows(office_rows(readings, stations), windows)
 
 
 def gauge_peak_intensity(readings: DataFrame) -> DataFrame:

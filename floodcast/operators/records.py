@@ -81,29 +81,42 @@ def _prefix(code: Column) -> Column:
     return F.call_function("div", code, F.lit(LOCAL_DIGITS))
 
 
+def prefix_counts(valid: DataFrame) -> DataFrame:
+    """Per district text and well-formed code prefix: number of records."""
+    v = valid.select("gu", _prefix(F.col("adm_cd_raw")).alias("prefix"))
+    well = F.floor(F.col("prefix") / 1000) == REGION_PREFIX
+    return v.where(well & F.col("gu").isNotNull()).groupBy("gu", "prefix").agg(F.count(F.lit(1)).alias("records"))
+
+
+def modal_prefixes(counts: DataFrame) -> DataFrame:
+    """Per district text of ``prefix_counts``: most frequent prefix (ties to the smallest) and records."""
+    return counts.groupBy("gu").agg(
+        F.max_by(F.col("prefix"), F.struct(F.col("records"), -F.col("prefix"))).alias("canonical_prefix"),
+        F.sum("records").alias("well_formed"),
+    )
+
+
 def canonical_prefixes(valid: DataFrame) -> DataFrame:
     """Per district text: most frequent well-formed code prefix (ties to the smallest), counts."""
-    v = valid.withColumn("_p", _prefix(F.col("adm_cd_raw")))
-    well = F.floor(F.col("_p") / 1000) == REGION_PREFIX
-    per_prefix = v.where(well).groupBy("gu", "_p").agg(F.count(F.lit(1)).alias("_n"))
-    best = per_prefix.groupBy("gu").agg(
-        F.max_by(F.col("_p"), F.struct(F.col("_n"), -F.col("_p"))).alias("canonical_prefix"),
-        F.sum("_n").alias("well_formed"),
-    )
-    sizes = v.groupBy("gu").agg(F.count(F.lit(1)).alias("records"))
+    best = modal_prefixes(prefix_counts(valid))
+    sizes = valid.groupBy("gu").agg(F.count(F.lit(1)).alias("records"))
     return sizes.join(best, on="gu", how="left").select(
         "gu", "canonical_prefix", "records", F.coalesce("well_formed", F.lit(0)).cast("bigint").alias("well_formed")
     )
 
 
-def repair_codes(valid: DataFrame) -> DataFrame:
-    """Rebuild codes with their district's canonical prefix; codes of unknown districts stay."""
-    canon = broadcast_if_small(canonical_prefixes(valid).select("gu", "canonical_prefix"))
-    joined = valid.join(canon, on="gu", how="left")
+def with_prefixes(valid: DataFrame, canonical: DataFrame) -> DataFrame:
+    """Rebuild codes with the canonical prefix of their district; codes of unknown districts stay."""
+    joined = valid.join(canonical.select("gu", "canonical_prefix"), on="gu", how="left")
     rebuilt = F.col("canonical_prefix") * LOCAL_DIGITS + F.pmod(F.col("adm_cd_raw"), F.lit(LOCAL_DIGITS))
     return joined.withColumn("adm_cd", F.coalesce(rebuilt, F.col("adm_cd_raw")).cast("bigint"))
 
 
+def repair_codes(valid: DataFrame) -> DataFrame:
+    """Rebuild codes with the canonical prefix learned from the same records."""
+    return with_prefixes(valid, broadcast_if_small(canonical_prefixes(valid).select("gu", "canonical_prefix")))
+
+
 def clean_flood_records(raw: DataFrame) -> DataFrame:
     """One clean row per usable record: valid code and date, year in range, repaired code, bucket, label."""
     return repair_codes(valid_records(raw)).select(*CLEAN_COLUMNS)

@@ -24,6 +24,32 @@ def test_forecast_stream_equals_batch(spark, sf_mid, scratch):
     assert _rows(got.select("payload_id", "nx", "ny", "date", "rain_mm")) == _rows(pl.forecast_daily_rain(payloads))
 
 
+def _files(folder):
+    return {os.path.join(d, f) for d, _, names in os.walk(folder) for f in names}
+
+
+def _raw_records(spark, rows):
+    """Made-up records for the tests: id, code, district and date."""
+    cols = "trace_id long, adm_cd string, gu_nam string, f_sat_ymd string"
+    more = {c: F.lit("0.5") for c in ("f_shim", "f_avr_hgt", "type", "f_zone_nm")}
+    return spark.createDataFrame(rows, cols).withColumns({"src_year": F.lit(2023), **more})
+
+
+def test_merged_record_moves_the_codes_of_its_district_only(spark, scratch):
+    first = [(1, "1101000001", "A", "20230701"), (2, "1101000002", "A", "20230702"), (3, "1101100003", "A", "20230703"),
+             (4, "1102000004", "B", "20230701"), (5, "9902000005", "B", "20230701"), (6, "1103000006", None, "20230701")]
+    # Record 1 changes its prefix, which turns the majority of A; record 4 gets an unreadable date.
+    second = [(1, "1101100001", "A", "20230701"), (4, "1102000004", "B", "2023"), (7, "1103000007", None, "20230801")]
+    merged = {r[0]: r for r in first + second}
+    for batch in (first, second):
+        got = inc.merge_records(spark, _raw_records(spark, batch), scratch)
+    want = rc.clean_flood_records(_raw_records(spark, list(merged.values())))
+    assert sorted(got.collect(), key=lambda r: r["trace_id"]) == sorted(want.collect(), key=lambda r: r["trace_id"])
+    before = _files(scratch)
+    inc.merge_records(spark, _raw_records(spark, second), scratch)
+    assert _files(scratch) == before
+
+
 def test_record_merge_is_idempotent_and_equals_full_clean(spark, sf_mid, scratch):
     raw = spark.read.parquet(f"{sf_mid}/trace_records.parquet")
     table = os.path.join(scratch, "records")
@@ -61,6 +87,39 @@ def test_reading_stream_in_shuffled_files_equals_batch(spark, sf_small, scratch)
     assert _close_rows(_rows(got.select(*rd.DAILY_COLUMNS)), _rows(rd.daily_rain_features(readings, stations)))
 
 
+def test_late_readings_change_only_what_they_reach(spark, scratch):
+    import datetime as dt
+    import random
+
+    from floodcast.operators import readings as rd
+    from floodcast.sources.parts import PartStore
+
+    # Made-up readings: one to three a day with gaps of days, so that intensities span several days.
+    rng = random.Random(5)
+    rows = []
+    for gu in ("A", "B"):
+        day = dt.datetime(2021, 11, 1)
+        for i in range(90):
+            day += dt.timedelta(days=rng.choice([0, 0, 1, 1, 4]), hours=1)
+            rows.append((f"{gu}.csv", i, gu, day, day.date(), float(rng.randrange(0, 40)) / 2))
+    typed = spark.createDataFrame(rows, st.ROWS).cache()
+    late = (F.col("gu") == "A") & (F.col("line_no") % 17 == 3)
+    last = (F.col("gu") == "B") & (F.col("line_no") > 85)
+    store = PartStore(spark, scratch)
+    st.add_readings(store, typed.where(~late & ~last), "first")
+    old = store.files("daily")
+    st.add_readings(store, typed.where(last), "last")
+    new = store.files("daily")
+    # Of two districts with two years each, only the last year of one is written anew.
+    changed = [p for p in new if new[p] != old.get(p)]
+    assert [p // st.DISTRICT_PARTS for p in changed] == [2022] and len(new) == 4
+    st.add_readings(store, typed.where(late), "late")
+    before = _files(scratch)
+    st.add_readings(store, typed.where(late), "late")
+    assert _files(scratch) == before
+    assert _rows(store.read("daily", st.DAYS).select(*rd.DAILY_COLUMNS)) == _rows(rd.daily_from_rows(typed))
+
+
 def test_incremental_panel_equals_full_build(spark, sf_small, scratch):
     from floodcast.plans import panel, streaming
 
