@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from floodcast.functions.parse import reading_amount, reading_time
 from floodcast.functions.text import clean_text
 from floodcast.operators.payloads import forecast_daily_rain, forecast_items
 from floodcast.operators.readings import (
@@ -13,6 +14,8 @@ from floodcast.operators.readings import (
 
 #: Rain from this amount on counts as rain, in mm.
 WET_MM = 1.0
+#: Minutes between two readings of a gauge.
+READING_MINUTES = 10
 #: Forecast hours of a whole day.
 HOURS = 24
 
@@ -55,6 +58,53 @@ def forecast_verification(payloads: DataFrame, grid: DataFrame, readings: DataFr
     )
 
 
+def gauge_districts(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """District of every gauge as written (``raw``), with the gauge's name in NFC."""
+    names = station_group_map(readings, stations).where("gu is not null")
+    return names.select(F.col("station").alias("raw"), F.col("station_nfc").alias("station"), district_name(F.col("gu")).alias("gu"))
+
+
+def reading_gaps(times: DataFrame) -> DataFrame:
+    """Pauses of more than ten minutes between successive times of a gauge: gap_start and gap_end.
+
+    ``times`` holds gu, station, date and dt once each. Days are searched one by one; a small table of
+    the last time of every day links them, so a gauge with most of the rows isn't one task.
+    """
+    ends = times.groupBy("station", "date").agg(F.max("dt").alias("_end"))
+    before = F.lag("_end").over(Window.partitionBy("station").orderBy("date"))
+    x = times.join(ends.select("station", "date", before.alias("_before")), ["station", "date"])
+    in_day = F.lag("dt").over(Window.partitionBy("station", "date").orderBy("dt"))
+    x = x.select("gu", "station", F.coalesce(in_day, F.col("_before")).alias("gap_start"), F.col("dt").alias("gap_end"))
+    return x.where(F.col("gap_start") + F.expr(f"INTERVAL {READING_MINUTES} MINUTES") < F.col("gap_end"))
+
+
+def office_gauge_gaps(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Gaps in the readings of district-office gauges and what the district's other gauges measured meanwhile.
+
+    ``max_other_mm`` is the largest rain of one other gauge strictly inside the gap, null if none
+    reported; ``missed_rain`` marks gaps in which it rained. Readings of a gauge with equal time
+    count once, with the largest amount.
+    """
+    names = gauge_districts(readings, stations)
+    typed = readings.select(
+        F.col("station").alias("raw"), reading_time(F.col("time")).alias("dt"),
+        F.coalesce(reading_amount(F.col("rain10")), F.lit(0.0)).alias("mm"),
+    ).where("dt is not null")
+    rows = typed.join(names, "raw").groupBy("gu", "station", "dt").agg(F.max("mm").alias("mm")).withColumn("date", F.to_date("dt"))
+    office = F.col("station").endswith(OFFICE_MARKER)
+    gaps = reading_gaps(rows.where(office).select("gu", "station", "date", "dt"))
+    # A gap meets the readings of each of its days; gaps of a gauge don't overlap, so a reading meets few.
+    days = gaps.withColumn("date", F.explode(F.sequence(F.to_date("gap_start"), F.to_date("gap_end"))))
+    others = rows.where(~office).select("gu", "date", F.col("station").alias("other"), "dt", "mm")
+    inside = days.join(others, ["gu", "date"]).where("dt > gap_start AND dt < gap_end")
+    key = ["gu", "station", "gap_start", "gap_end"]
+    sums = inside.groupBy(*key, "other").agg(F.round(from_units(F.sum(to_units(F.col("mm")))), 1).alias("mm"))
+    seen = sums.groupBy(*key).agg(F.count("other").alias("other_gauges"), F.max("mm").alias("max_other_mm"))
+    found = gaps.join(seen, key, "left").fillna(0, ["other_gauges"])
+    missed = F.coalesce(F.col("max_other_mm") >= WET_MM, F.lit(False)).alias("missed_rain")
+    return found.select("station", "gap_start", "gap_end", "gu", "other_gauges", "max_other_mm", missed)
+
+
 def flood_day_gauge_check(records: DataFrame, readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Per district and day with flood records, the rain of its office gauges and of its other gauges.
 

@@ -24,6 +24,9 @@ TERRAIN_COLUMNS = (
 )
 TERRAIN_METRICS = TERRAIN_COLUMNS[:-1]
 
+#: Zones of a district that are paired with as many others in one task.
+BLOCK_ZONES = 5_000
+
 
 def zone_static_table(records: DataFrame) -> DataFrame:
     """Per zone: identity, share of records per building bucket, dominant bucket, null terrain placeholders."""
@@ -45,17 +48,20 @@ def zone_static_table(records: DataFrame) -> DataFrame:
     )
 
 
-def zone_adjacency_edges(records: DataFrame) -> DataFrame:
+def zone_adjacency_edges(records: DataFrame, block_zones: int = BLOCK_ZONES) -> DataFrame:
     """Every pair of distinct zones sharing a district name, smaller code first, type 'same_gu'.
 
-    An equi join on the district with a residual ``src < dst``; the output is
-    quadratic in a district's zone count by definition. Adaptive execution splits
-    a district that is much larger than the rest.
+    The output is quadratic in a district's zone count by definition. A district with more than
+    ``block_zones`` zones is cut into blocks, and every two blocks meet under a key of their own,
+    so that no task gets all pairs of a district.
     """
     zones = flood_zones(records).where(F.col("gu").isNotNull()).select("adm_cd", "gu")
-    a = zones.select(F.col("gu"), F.col("adm_cd").alias("src_adm_cd"))
-    b = zones.select(F.col("gu").alias("gu_b"), F.col("adm_cd").alias("dst_adm_cd"))
-    pairs = a.join(b, (a["gu"] == b["gu_b"]) & (a["src_adm_cd"] < b["dst_adm_cd"]), "inner")
+    blocks = zones.groupBy("gu").agg(F.ceil(F.count(F.lit(1)) / block_zones).alias("_n"))
+    zones = zones.join(blocks, "gu").withColumn("_own", F.pmod(F.xxhash64("adm_cd"), F.col("_n")))
+    others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1))
+    a = zones.select("gu", F.col("_own").alias("_a"), others.alias("_b"), F.col("adm_cd").alias("src_adm_cd"))
+    b = zones.select("gu", others.alias("_a"), F.col("_own").alias("_b"), F.col("adm_cd").alias("dst_adm_cd"))
+    pairs = a.join(b, ["gu", "_a", "_b"]).where(F.col("src_adm_cd") < F.col("dst_adm_cd"))
     return pairs.select("src_adm_cd", "dst_adm_cd", F.lit("same_gu").alias("edge_type"))
 
 

@@ -137,3 +137,22 @@ def test_every_build_is_a_new_version_and_earlier_ones_stay(spark, sf_small, scr
     first, second = (build.write_dataset(spark, sf_small, scratch) for _ in range(2))
     assert first != second == latest_version(spark, scratch)
     assert _rows(build.summarise(spark, first).select("table_name", "rows")) == _rows(build.summarise(spark, second).select("table_name", "rows"))
+
+
+def test_rain_history_does_not_depend_on_the_order_of_merges(spark, scratch):
+    import datetime as dt
+    import json
+
+    def payload(number, fetched, days):
+        """A made-up observation response of February 2023."""
+        items = [{"tm": f"2023-02-{d}", "sumRn": mm} for d, mm in days]
+        body = {"response": {"header": {"resultCode": "00"}, "body": {"items": {"item": items}}}}
+        return number, "108", 2023, 2, dt.datetime(2023, 3, fetched), json.dumps(body)
+
+    rows = [payload(1, 5, [("01", "3"), ("02", "4"), ("30", "9")]), payload(2, 4, [("01", "8"), ("05", "1")]), payload(3, 5, [("02", "")])]
+    frame = lambda some: spark.createDataFrame(some, "payload_id long, stn string, year int, month int, fetched_at timestamp, body string")
+    want = [("108", 1, 3.0, 1, 2), ("108", 2, 0.0, 3, 2), ("108", 3, None, None, 0), ("108", 4, None, None, 0), ("108", 5, 1.0, 2, 1)]
+    for i, order in enumerate([(0, 1, 2), (2, 1, 0, 2)]):
+        for k in order:
+            got = inc.merge_observations(spark, frame([rows[k]]), f"{scratch}/{i}")
+        assert [(r["stn"], r["date"].day, *tuple(r)[2:]) for r in got.orderBy("date").collect()] == want

@@ -3,7 +3,7 @@
 import datetime as dt
 import json
 
-from floodcast.operators.verification import flood_day_gauge_check, forecast_verification
+from floodcast.operators.verification import flood_day_gauge_check, forecast_verification, office_gauge_gaps
 
 STATIONS = "station string, gu string, kind string"
 
@@ -49,3 +49,21 @@ def test_office_gauges_that_missed_the_rain_of_a_flood(spark):
         ("가구", 1): (2, 1, 0.9, 2, 7.0, True), ("가구", 2): (1, 1, 1.0, 1, 7.0, False),
         ("가구", 3): (1, 1, None, 0, None, False), ("나구", 1): (1, 1, None, 0, None, False),
     }
+
+
+def test_gaps_of_office_gauges_and_the_rain_meanwhile(spark):
+    rows = [
+        ("가구청", "2024-07-01 23:50", "1"), ("가구청", "2024-07-02 00:00", "1"), ("가구청", "2024-07-02 00:00", "2"),
+        ("가구청", "2024-07-02 00:11", "1"), ("가구청", "2024-07-05 00:00:00", "1"), ("가구청", "bad", "1"),
+        # At the ends of a gap a reading lies outside; equal times count once with the larger amount.
+        ("P펌프장", "2024-07-02 00:11", "9"), ("P펌프장", "2024-07-02 00:12", "0.4"), ("P펌프장", "2024-07-04 10:00", "0.3"),
+        ("P펌프장", "2024-07-04 10:00", "0.6"), ("P펌프장", "2024-07-05 00:00", "9"), ("Q펌프장", "2024-07-03 10:00", "-"),
+        ("R펌프장", "2024-07-03 10:00", "50"), ("S펌프장", "2024-07-03 10:00", "50"),
+    ]
+    gauges = spark.createDataFrame([(*r, f"{r[0]}_2024.csv", i) for i, r in enumerate(rows)],
+                                   "station string, time string, rain10 string, file_name string, line_no int")
+    stations = spark.createDataFrame([("P펌프장", "가", "pump"), ("Q펌프장", "가구 ", "pump"), ("S펌프장", "나구", "pump")], STATIONS)
+    t = lambda day, minute: dt.datetime(2024, 7, day, 0, minute)
+    assert sorted(map(tuple, office_gauge_gaps(gauges, stations).collect())) == [
+        ("가구청", t(2, 0), t(2, 11), "가구", 0, None, False), ("가구청", t(2, 11), t(5, 0), "가구", 2, 1.0, True),
+    ]

@@ -125,3 +125,14 @@ def test_rejected_payloads_are_written_apart(spark, sf_small, scratch):
     payload_jobs.forecast_daily_rain(spark, sf_small, f"{scratch}/forecasts")
     written = spark.read.parquet(f"{scratch}/forecasts").collect()
     assert sorted(written) == sorted(payload_jobs.rejected_forecasts(spark, sf_small).collect())
+
+
+def test_zone_pairs_of_a_large_district_are_made_in_blocks(spark):
+    from itertools import combinations
+
+    from floodcast.operators.zones import zone_adjacency_edges
+
+    zones = [(i, i, "A" if i % 3 else "B", None) for i in range(60)] + [(99, 99, None, None)]
+    records = spark.createDataFrame(zones, "trace_id long, adm_cd long, gu string, dong_label string").selectExpr("*", "date'2023-07-01' AS date")
+    found = sorted((r[0], r[1]) for r in zone_adjacency_edges(records, block_zones=7).collect())
+    assert found == [(a, b) for a, b in combinations(range(60), 2) if (a % 3 == 0) == (b % 3 == 0)]
