@@ -1,13 +1,13 @@
 """Weighted, monotone-constrained gradient-boosted trees on Spark DataFrames.
 
-Training is histogram based and level-wise. Each feature is cut once into at
+Training is histogram based, and trees grow by their best leaf. Each feature is cut once into at
 most ``max_bins`` bins (approximate quantiles of the training rows). Spark merges
 the rows that are equal in bins, label and weight, which changes no sum of a fit, and
 each fit (of a fold, of a trial of a search, of the final model) runs whole inside one
 task on that small table. So many fits run side by side, with one Spark job for all.
 
-The merged table is bounded by ``FIT_ROWS``. Beyond it, rows are drawn by a hash
-within each class and weigh accordingly more.
+The merged table is bounded by ``FIT_ROWS``. Beyond it, merged rows are drawn within each class,
+with a chance that grows with the number of rows they stand for, and weigh accordingly more.
 
 Monotone constraints (+1 on a feature) follow the bound-propagation scheme:
 a split on a constrained feature is kept only when the left value does not
@@ -20,6 +20,7 @@ when ``x[feature] <= threshold``.
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -136,17 +137,20 @@ def binned_rows(data: DataFrame, n_features: int, masks: Sequence[Column], max_b
         )
         .groupBy("b", "y", "w", "m").agg(F.count("*").alias("n")).checkpoint()
     )
-    sizes = {r["y"]: r["count"] for r in merged.groupBy("y").count().collect()}
-    share = {y: min(1.0, FIT_ROWS / len(sizes) / n) for y, n in sizes.items()}
-    kept = F.lit(False)
-    for y, part in share.items():
-        kept = kept | ((F.col("y") == y) & (F.pmod(F.xxhash64("b", "w", "m"), F.lit(1_000_000)) < part * 1_000_000))
+    # A merged row that stands for n rows stays with the chance min(1, n * rate) and then counts for n / chance.
+    sizes = merged.groupBy("y").agg(F.count("*").alias("merged"), F.sum("n").alias("total")).collect()
+    rate = {r["y"]: FIT_ROWS / len(sizes) / r["total"] if r["merged"] > FIT_ROWS / len(sizes) else 1.0 for r in sizes}
+    per_class = F.lit(1.0)
+    for y, part in rate.items():
+        per_class = F.when(F.col("y") == y, F.lit(part)).otherwise(per_class)
+    merged = merged.withColumn("chance", F.least(F.lit(1.0), F.col("n") * per_class))
+    kept = F.pmod(F.xxhash64("b", "w", "m"), F.lit(1_000_000)) < F.col("chance") * 1_000_000
     rows = merged.where(kept).toPandas()
     bins = np.array(rows["b"].tolist(), dtype=np.int32).reshape(len(rows), n_features)
     member = np.array(rows["m"].tolist(), dtype=bool).reshape(len(rows), len(masks))
     y = rows["y"].to_numpy(dtype=float)
     order = np.lexsort((*member.T, *bins.T, rows["w"], y))  # the same sums in every run
-    count = rows["n"].to_numpy(dtype=float) / np.array([share[int(v)] for v in y] or [1.0])
+    count = rows["n"].to_numpy(dtype=float) / rows["chance"].to_numpy(dtype=float)
     return BinnedRows(bins[order], y[order], (rows["w"].to_numpy() * count)[order], count[order], member[order], edges)
 
 
@@ -158,64 +162,85 @@ def average_precision(y: np.ndarray, score: np.ndarray, count: np.ndarray) -> fl
     return float((positives * precision).sum() / positives.sum()) if positives.sum() > 0 else 0.0
 
 
+def best_splits(hists: np.ndarray, low: np.ndarray, high: np.ndarray, rising: np.ndarray, params: BoostParams) -> list[tuple]:
+    """(gain, feature, bin, left value, right value) of the best split of each node.
+
+    ``hists`` holds gradient, curvature and row count per node, feature and bin; values stay
+    between the node's ``low`` and ``high``, and on rising features the left one is never the larger.
+    """
+    (gl, hl, cl), lam = np.cumsum(hists, axis=3).swapaxes(0, 1), params.l2
+    total_g, total_h, total_c = gl[:, :, -1:], hl[:, :, -1:], cl[:, :, -1:]
+    lo, hi = low[:, None, None], high[:, None, None]
+    value = lambda g, h: np.clip(-g / (h + lam), lo, hi)
+    loss = lambda g, h, w: g * w + 0.5 * (h + lam) * w * w
+    wl, wr, own = value(gl, hl), value(total_g - gl, total_h - hl), value(total_g, total_h)
+    gain = loss(total_g, total_h, own) - loss(gl, hl, wl) - loss(total_g - gl, total_h - hl, wr)
+    valid = (cl >= params.min_samples_leaf) & (total_c - cl >= params.min_samples_leaf) & (~rising | (wl <= wr))
+    gain = np.where(valid, gain, -np.inf).reshape(len(hists), -1)
+    best = gain.argmax(axis=1)
+    return [(gain[i, k], *divmod(int(k), hists.shape[3]), wl[i].flat[k], wr[i].flat[k]) for i, k in enumerate(best)]
+
+
 def fit_forest(rows: BinnedRows, member: np.ndarray, params: BoostParams, monotone: Sequence[int]) -> tuple[Forest, np.ndarray]:
-    """A forest fitted to the rows marked by ``member``, and its margin on all rows."""
+    """A forest fitted to the rows marked by ``member``, and its margin on all rows.
+
+    A tree always splits the leaf that gains most next, until it has ``max_leaf_nodes`` leaves.
+    Only the smaller child of a split is counted; the other is what remains of its parent.
+    """
     n, d = rows.bins.shape
-    depth, lam = params.max_depth, params.l2
+    depth, nodes = params.max_depth, n_nodes(params.max_depth)
     width = max((len(e) for e in rows.edges), default=0) + 1
     cells = rows.bins + np.arange(d, dtype=np.int32) * width
-    rising = np.asarray([*monotone, *[0] * d][:d])[None, :, None] > 0
+    rising = np.asarray([*monotone, *[0] * d][:d])[:, None] > 0
     weight, count = rows.weight * member, rows.count * member
     rate = min(max(float((weight * rows.y).sum() / weight.sum()) if weight.sum() > 0 else 0.5, 1e-12), 1 - 1e-12)
     forest = Forest(baseline=math.log(rate / (1 - rate)), depth=depth)
     margin, used = np.full(n, forest.baseline), np.flatnonzero(member)
-
-    def sums(values: np.ndarray, where: np.ndarray, which: np.ndarray, nodes: int) -> np.ndarray:
-        return np.bincount(where, weights=np.repeat(values[which], d), minlength=nodes * d * width).reshape(nodes, d, width)
-
     for _ in range(params.max_iter):
         p = sigmoid(margin)
         g, h = weight * (p - rows.y), weight * p * (1 - p)
-        feature, cut, threshold = np.full(n_nodes(depth), -1), np.zeros(n_nodes(depth), int), np.zeros(n_nodes(depth))
-        low, high = np.full(n_nodes(depth), -np.inf), np.full(n_nodes(depth), np.inf)
-        value = np.zeros(n_nodes(depth))
-        value[0] = -g.sum() / (h.sum() + lam)
-        node, opened, leaves = np.zeros(n, int), np.array([0]), 1
-        for level in range(depth):
-            slot = np.full(n_nodes(depth), -1)
-            slot[opened] = np.arange(len(opened))
-            which = used[slot[node[used]] >= 0]
-            where = (slot[node[which]][:, None] * (d * width) + cells[which]).ravel()
-            gs, hs, cs = (sums(v, where, which, len(opened)) for v in (g, h, count))
-            gl, hl, cl = (np.cumsum(v, axis=2) for v in (gs, hs, cs))
-            gr, hr, cr = gl[:, :, -1:] - gl, hl[:, :, -1:] - hl, cl[:, :, -1:] - cl
-            lo, hi = low[opened][:, None, None], high[opened][:, None, None]
-            wl, wr = np.clip(-gl / (hl + lam), lo, hi), np.clip(-gr / (hr + lam), lo, hi)
-            loss = lambda gv, hv, w: gv * w + 0.5 * (hv + lam) * w * w
-            own = np.clip(-(gl[:, :, -1:]) / (hl[:, :, -1:] + lam), lo, hi)
-            gain = loss(gl[:, :, -1:], hl[:, :, -1:], own) - loss(gl, hl, wl) - loss(gr, hr, wr)
-            valid = (cl >= params.min_samples_leaf) & (cr >= params.min_samples_leaf) & (~rising | (wl <= wr))
-            gain = np.where(valid, gain, -np.inf).reshape(len(opened), -1)
-            best = gain.argmax(axis=1)
-            children = []
-            for i in np.argsort(-gain[np.arange(len(opened)), best], kind="stable"):
-                if gain[i, best[i]] <= params.min_gain or leaves >= params.max_leaf_nodes:
-                    break
-                at, (j, b) = opened[i], divmod(int(best[i]), width)
-                feature[at], cut[at], threshold[at] = j, b, rows.edges[j][b]
-                left, right = 2 * at + 1, 2 * at + 2
-                value[left], value[right] = wl[i, j, b], wr[i, j, b]
-                middle = 0.5 * (wl[i, j, b] + wr[i, j, b])
-                low[left], high[left] = low[at], middle if rising[0, j, 0] else high[at]
-                low[right], high[right] = middle if rising[0, j, 0] else low[at], high[at]
-                leaves += 1
-                children += [left, right]
-            if not children:
-                break
+        feature, cut, threshold, value = np.full(nodes, -1), np.zeros(nodes, int), np.zeros(nodes), np.zeros(nodes)
+        low, high = np.full(nodes, -np.inf), np.full(nodes, np.inf)
+        value[0] = -g.sum() / (h.sum() + params.l2)
+        queue: list[tuple] = []  # leaves that can be split, best gain first
+
+        def histogram(which: np.ndarray) -> np.ndarray:
+            where = cells[which].ravel()
+            sums = [np.bincount(where, weights=np.repeat(v[which], d), minlength=d * width) for v in (g, h, count)]
+            return np.stack(sums).reshape(3, d, width)
+
+        def offer(leaves: list[int], groups: Sequence[np.ndarray], hists: Sequence[np.ndarray]) -> None:
+            splits = best_splits(np.stack(hists), low[leaves], high[leaves], rising, params)
+            for at, group, hist, (gain, *split) in zip(leaves, groups, hists, splits):
+                if gain > params.min_gain:
+                    heapq.heappush(queue, (-gain, at, group, hist, split))
+
+        if depth:
+            offer([0], [used], [histogram(used)])
+        grown = 1
+        while queue and grown < params.max_leaf_nodes:
+            _, at, group, hist, (j, b, left_value, right_value) = heapq.heappop(queue)
+            left, right = 2 * at + 1, 2 * at + 2
+            feature[at], cut[at], threshold[at] = j, b, rows.edges[j][b]
+            value[left], value[right] = left_value, right_value
+            low[left] = low[right] = low[at]
+            high[left] = high[right] = high[at]
+            if rising[j, 0]:
+                high[left] = low[right] = 0.5 * (left_value + right_value)
+            grown += 1
+            if right < 2**depth - 1:  # else the children are as deep as leaves may be
+                goes_left = rows.bins[group, j] <= b
+                groups = group[goes_left], group[~goes_left]
+                smaller = int(len(groups[1]) < len(groups[0]))
+                counted = histogram(groups[smaller])
+                rest = hist - counted
+                rest[1:] = np.maximum(rest[1:], 0.0)
+                offer([left, right], groups, (rest, counted) if smaller else (counted, rest))
+        node = np.zeros(n, int)
+        for _ in range(depth):
             split = feature[node] >= 0
             goes_left = rows.bins[np.arange(n), np.where(split, feature[node], 0)] <= cut[node]
             node = np.where(split, np.where(goes_left, 2 * node + 1, 2 * node + 2), node)
-            opened = np.array(sorted(children))
         # A leaf's value stays within the bounds of its node, so leaves to the right are never lower.
         value = params.learning_rate * np.where(feature < 0, np.clip(value, low, high), 0.0)
         margin += value[node]

@@ -81,3 +81,43 @@ def test_search_is_reproducible_and_validates_on_unseen_rows(spark):
         unseen = rows[rows.fold == k]
         score = forest.margin(np.vstack(unseen.x))
         assert abs(quality - average_precision(unseen.y.to_numpy(float), score, np.ones(len(unseen)))) < 1e-9
+
+
+def test_trees_split_the_leaf_that_gains_most_next():
+    from floodcast.operators.boosting import BinnedRows, fit_forest
+
+    rng = np.random.default_rng(3)
+    bins = rng.integers(0, 6, (300, 3)).astype(np.int32)
+    y = (rng.random(300) < 0.1 + 0.12 * bins[:, 0] + 0.1 * (bins[:, 1] == 2)).astype(float)
+    member, ones, lam = np.arange(300) % 4 > 0, np.ones(300), 0.5
+    rows = BinnedRows(bins, y, ones, ones, member[:, None], [[0.0, 1.0, 2.0, 3.0, 4.0]] * 3)
+    params = BoostParams(max_depth=5, max_iter=1, min_samples_leaf=5, max_leaf_nodes=6, l2=lam, learning_rate=1.0)
+    forest, _ = fit_forest(rows, member, params, [0, 0, 0])
+
+    rate = y[member].mean()
+    score = lambda part: (rate - y[part]).sum() ** 2 / (len(part) * rate * (1 - rate) + lam)
+
+    def best(part):
+        cuts = [(part[bins[part, j] <= b], part[bins[part, j] > b], j, b) for j in range(3) for b in range(5)]
+        cuts = [c for c in cuts if min(len(c[0]), len(c[1])) >= 5]
+        return max(((score(a) + score(b) - score(part), j, k) for a, b, j, k in cuts), default=(0, None, None))
+
+    leaves, splits = {0: np.flatnonzero(member)}, {}
+    while len(leaves) < 6:
+        (_, j, b), at = max((best(part), at) for at, part in leaves.items())
+        part = leaves.pop(at)
+        splits[at] = (j, float(b))
+        leaves |= {2 * at + 1: part[bins[part, j] <= b], 2 * at + 2: part[bins[part, j] > b]}
+    found = {at: (j, forest.thresholds[0][at]) for at, j in enumerate(forest.features[0]) if j >= 0}
+    assert found == splits
+
+
+def test_rows_drawn_for_a_fit_stand_for_all_rows(spark, monkeypatch):
+    from floodcast.operators import boosting
+
+    monkeypatch.setattr(boosting, "FIT_ROWS", 400)
+    # 2000 different rows and one that 6000 rows share.
+    df = spark.range(8000).selectExpr("array(double(if(id < 2000, id, -1))) AS x", "0 AS y", "1.0D AS weight")
+    rows = boosting.binned_rows(df, 1, [F.lit(True)], 4000, edges=[[float(i) for i in range(-1, 2000)]])
+    assert len(rows.y) < 400 and rows.count.max() == 6000
+    assert abs(rows.count.sum() - 8000) < 1500
