@@ -303,10 +303,12 @@ def model_export(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def scorer_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest difference between the fitted model and the model read back from its written arrays."""
     run = train_run(spark, data_dir)
-    back = model_from_df(model_export(spark, data_dir))
-    scored = run.test.select(
-        probability_udf(run.model)(F.col("x")).alias("a"), probability_udf(back)(F.col("x")).alias("b")
-    )
+    return largest_difference(run.test, run.model, model_from_df(model_export(spark, data_dir)))
+
+
+def largest_difference(rows: DataFrame, fitted: Model, back: Model) -> DataFrame:
+    """Number of ``rows`` (with features ``x``) and the largest difference between the models' probabilities."""
+    scored = rows.select(probability_udf(fitted)(F.col("x")).alias("a"), probability_udf(back)(F.col("x")).alias("b"))
     return scored.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.max(F.abs(F.col("a") - F.col("b"))), F.lit(0.0)).alias("max_abs_diff"))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from floodcast.operators import payloads as pl
 from floodcast.operators import records as rc
 from floodcast.operators import scoring as sc
+from floodcast.operators.model import Model
 from floodcast.operators.panel import history_snapshot as snapshot_of
 from floodcast.plans.model import train_run
 from floodcast.plans.payloads import latest_fetch
@@ -126,9 +127,13 @@ def sensitivity_probes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monotonicity_audit(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Random sorted series per audited zone, one day raised; flags any probability that falls."""
+    return audit_monotonicity(*snapshot_and_model(spark, data_dir), seed)
+
+
+def audit_monotonicity(snapshot: DataFrame, model: Model, seed: int = 0) -> DataFrame:
+    """The monotonicity audit of a model with its lookup table."""
     from floodcast.operators.scoring import assemble_features
 
-    snapshot, model = snapshot_and_model(spark, data_dir)
     zones = snapshot.select("adm_cd").orderBy("adm_cd").limit(AUDIT_ZONES)
     cases = zones.select("adm_cd", F.explode(F.sequence(F.lit(1), F.lit(AUDIT_CASES))).alias("case_no"))
 
