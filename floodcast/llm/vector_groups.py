@@ -12,8 +12,6 @@ never all pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -24,8 +22,11 @@ from floodcast.llm.components import connected_components
 
 #: Vectors (chosen by a hash of the id) that the centroids are fitted to, and the most centroids.
 SAMPLE_ROWS, MOST_CELLS = 20_000, 1024
-#: Stored vectors that a cell should have, and the most in a block.
-CELL_ROWS, BLOCK_ROWS = 4096, 4096
+#: Stored vectors that a cell should have, and the most in a block. A vector is sent once to every block that
+#: it is compared with, so larger blocks mean less shuffled data.
+CELL_ROWS, BLOCK_ROWS = 65_536, 65_536
+#: Cosines that a task holds at once.
+PRODUCTS = 1 << 23
 #: How many standard deviations of a near duplicate's random offset the border zone of a cell covers.
 BORDER = 4.0
 
@@ -66,17 +67,21 @@ def block_links(nodes: np.ndarray, rows: np.ndarray, stored: np.ndarray, sizes:
 
     ``links`` counts the vectors of all linked classes, the node's own class included.
     """
-    linked = rows @ others.T >= min_cosine
-    linked |= nodes[:, None] == stored
-    count = linked @ sizes
     group, found = np.arange(len(stored)), []
-    for row in np.flatnonzero(linked.any(axis=1)):
-        at = np.flatnonzero(linked[row])
-        groups = np.unique(group[at])
-        found.append((nodes[row], stored[groups[0]], count[row]))
-        if len(groups) > 1:
-            found += [(stored[g], stored[groups[0]], 0) for g in groups[1:]]
-            group[np.isin(group, groups[1:])] = groups[0]
+    place = {node: at for at, node in enumerate(stored.tolist())}
+    step = max(1, PRODUCTS // len(stored))
+    for start in range(0, len(nodes), step):
+        linked = rows[start : start + step] @ others.T >= min_cosine
+        for row, node in enumerate(nodes[start : start + step].tolist()):
+            if node in place:
+                linked[row, place[node]] = True
+        for row in np.flatnonzero(linked.any(axis=1)):
+            at = np.flatnonzero(linked[row])
+            groups = np.unique(group[at])
+            found.append((nodes[start + row], stored[groups[0]], sizes[at].sum()))
+            if len(groups) > 1:
+                found += [(stored[g], stored[groups[0]], 0) for g in groups[1:]]
+                group[np.isin(group, groups[1:])] = groups[0]
     return pd.DataFrame(found, columns=["a", "b", "links"], dtype="int64")
 
 
@@ -91,8 +96,10 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.9, id_col:
     """
     valid = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = valid & F.exists(vector_col, lambda x: x != 0)
-    double = F.when(usable, F.col(vector_col).cast("array<double>"))
-    named = vectors.filter(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.min(double).alias("vector"))
+    # Floats are kept as they are and widened only where cosines are computed: half as much to shuffle.
+    floats = vectors.schema[vector_col].dataType.simpleString() == "array<float>"
+    kept = F.when(usable, F.col(vector_col).cast("array<float>" if floats else "array<double>"))
+    named = vectors.filter(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.min(kept).alias("vector"))
     named = checkpointed(named)
     classes = named.filter("vector is not null").groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("size"))
     classes = checkpointed(classes)
@@ -109,9 +116,12 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.9, id_col:
 
     placed = checkpointed(classes.withColumn("cells", cells("vector")))
     visits = placed.select("node", "vector", F.posexplode("cells").alias("place", "cell"))
+    rows = visits.groupBy("cell").agg(F.count("*").alias("all"), F.count_if(F.col("place") == 0).alias("stored")).collect()
+    # Enough parts to keep all cores busy, but none much smaller than that takes.
+    part_rows = min(BLOCK_ROWS, max(BLOCK_ROWS // 16, sum(r["all"] for r in rows) // named.sparkSession.sparkContext.defaultParallelism))
     stored, compared = np.ones(len(centroids), int), np.ones(len(centroids), int)
-    for r in visits.groupBy("cell").agg(F.count("*").alias("all"), F.count_if(F.col("place") == 0).alias("stored")).collect():
-        stored[r["cell"]], compared[r["cell"]] = (max(1, -(-r[c] // BLOCK_ROWS)) for c in ("stored", "all"))
+    for r in rows:
+        stored[r["cell"]], compared[r["cell"]] = max(1, -(-r["stored"] // BLOCK_ROWS)), -(-r["all"] // max(1, part_rows))
 
     def blocks(numbers: np.ndarray) -> tuple[Column, Column]:
         """The block of a node in its cell, and all blocks of the cell."""
@@ -119,23 +129,21 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.9, id_col:
         return F.pmod(F.xxhash64("node"), number).cast("int"), F.sequence(F.lit(0), number - 1)
 
     (own_stored, all_stored), (own_compared, all_compared) = blocks(stored), blocks(compared)
-    left = (
-        placed.withColumn("cell", F.get("cells", F.lit(0)))
-        .groupBy("cell", own_stored.alias("block")).agg(*(F.collect_list(c).alias(f"stored_{c}") for c in ("node", "size", "vector")))
-        .withColumn("part", F.explode(all_compared))
-    )
-    right = (
-        visits.groupBy("cell", own_compared.alias("part")).agg(*(F.collect_list(c).alias(c) for c in ("node", "vector")))
-        .withColumn("block", F.explode(all_stored))
+    left = placed.withColumn("cell", F.get("cells", F.lit(0))).select(
+        "cell", own_stored.alias("block"), F.explode(all_compared).alias("part"), "node", "size", "vector"
     )
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for nodes, rows, others, sizes, of_others in batch.itertuples(index=False):
-                yield block_links(nodes, unit(rows), others, sizes, unit(of_others), min_cosine)
-
-    pairs = left.join(right, ["cell", "block", "part"]).select("node", "vector", "stored_node", "stored_size", "stored_vector")
-    found = checkpointed(pairs.mapInPandas(compare, "a bigint, b bigint, links bigint"))
+    right = visits.select("cell", F.explode(all_stored).alias("block"), own_compared.alias("part"), "node", F.lit(None).cast("bigint").alias("size"), "vector")
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        """Links of one part of a cell's visitors, which have no size here, with one block of its stored vectors."""
+        block, part = rows[rows["size"].notna()], rows[rows["size"].isna()]
+        if block.empty or part.empty:
+            return pd.DataFrame({"a": [], "b": [], "links": []}, dtype="int64")
+        ids, sizes = block["node"].to_numpy(), block["size"].to_numpy().astype("int64")
+        return block_links(part["node"].to_numpy(), unit(part["vector"]), ids, sizes, unit(block["vector"]), min_cosine)
+
+    pairs = left.unionByName(right).groupBy("cell", "block", "part")
+    found = checkpointed(pairs.applyInPandas(compare, "a bigint, b bigint, links bigint"))
     links = found.groupBy(F.col("a").alias("node")).agg((F.sum("links") - 1).alias("n_links"))
     reached = placed.select("vector", "node").join(links, "node").join(connected_components(found.select("a", "b")), "node", "left")
     labelled = reached.select("vector", "n_links", F.coalesce("component", "node").alias("component"))

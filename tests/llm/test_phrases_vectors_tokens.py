@@ -95,6 +95,14 @@ def test_vector_groups_equal_a_search_over_all_pairs(spark, monkeypatch, cell, b
     assert {r["id"]: (r["n_links"], r["component"]) for r in found} == expected
 
 
+def test_vectors_are_not_copied_to_many_small_cells(spark, monkeypatch):
+    cells, k_means = [], vector_groups.spherical_k_means
+    monkeypatch.setattr(vector_groups, "spherical_k_means", lambda rows, k: cells.append(k) or k_means(rows, k))
+    rows = np.random.default_rng(5).normal(size=(9000, 8)).tolist()
+    found = near_duplicate_vectors(spark.createDataFrame(list(enumerate(rows)), "vec_id long, vector array<float>"), 0.999)
+    assert found.count() == 9000 and cells == [1]
+
+
 def test_no_groups_in_an_empty_table(spark):
     empty = spark.createDataFrame([], "vec_id long, vector array<double>")
     assert near_duplicate_vectors(empty).count() == 0
