@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from floodcast.operators import payloads as pl
 from floodcast.operators import records as rc
+from floodcast.plans import streaming as plans
 from floodcast.streaming import incremental as inc
 from floodcast.streaming import streams as st
 
@@ -156,3 +157,9 @@ def test_rain_history_does_not_depend_on_the_order_of_merges(spark, scratch):
         for k in order:
             got = inc.merge_observations(spark, frame([rows[k]]), f"{scratch}/{i}")
         assert [(r["stn"], r["date"].day, *tuple(r)[2:]) for r in got.orderBy("date").collect()] == want
+
+
+def test_forecast_stream_reads_a_table_of_several_files(spark, sf_small, scratch):
+    payloads = spark.read.parquet(f"{sf_small}/forecast_payloads.parquet")
+    payloads.repartition(6, "payload_id").write.parquet(f"{scratch}/forecast_payloads.parquet")
+    assert _rows(plans.forecast_payload_stream(spark, scratch)) == _rows(pl.forecast_daily_rain(payloads))
