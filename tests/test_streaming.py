@@ -163,3 +163,11 @@ def test_forecast_stream_reads_a_table_of_several_files(spark, sf_small, scratch
     payloads = spark.read.parquet(f"{sf_small}/forecast_payloads.parquet")
     payloads.repartition(6, "payload_id").write.parquet(f"{scratch}/forecast_payloads.parquet")
     assert _rows(plans.forecast_payload_stream(spark, scratch)) == _rows(pl.forecast_daily_rain(payloads))
+
+
+def test_request_stream_reads_a_table_of_several_files(spark, sf_small, scratch):
+    requests = spark.read.parquet(f"{sf_small}/score_requests.parquet")
+    requests.repartition(6, "request_id").write.parquet(f"{scratch}/score_requests.parquet")
+    seen = []
+    st.run_stream(plans.table_stream(spark, scratch, "score_requests"), lambda batch, _: seen.extend(r[0] for r in batch.select("request_id").collect()), f"{scratch}/progress")
+    assert sorted(seen) == sorted(r[0] for r in requests.select("request_id").collect())
