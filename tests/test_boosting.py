@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from floodcast.operators import boosting
 from floodcast.operators.boosting import BoostParams, fit_forests
 from floodcast.operators.model import Model, model_from_df, model_to_df
 from floodcast.operators.prep import FeaturePrep
@@ -121,3 +122,17 @@ def test_rows_drawn_for_a_fit_stand_for_all_rows(spark, monkeypatch):
     rows = boosting.binned_rows(df, 1, [F.lit(True)], 4000, edges=[[float(i) for i in range(-1, 2000)]])
     assert len(rows.y) < 400 and rows.count.max() == 6000
     assert abs(rows.count.sum() - 8000) < 1500
+
+
+def test_categories_counted_together_give_the_same_trees(monkeypatch):
+    rng = np.random.default_rng(3)
+    group = rng.integers(0, 6, 3000)
+    bins = np.column_stack([rng.integers(0, 8, 3000), *(group == c for c in range(6))]).astype(np.int32)
+    assert boosting.exclusive_features(bins).tolist() == [1, 2, 3, 4, 5, 6]
+    y = (rng.random(3000) < (bins[:, 0] + group) / 14).astype(float)
+    one, everyone = np.ones(3000), np.ones(3000, bool)
+    rows = boosting.BinnedRows(bins, y, one, one, everyone[:, None], [[float(i) for i in range(7)], *[[0.0]] * 6])
+    together, _ = boosting.fit_forest(rows, everyone, boosting.BoostParams(max_iter=8), [1])
+    monkeypatch.setattr(boosting, "exclusive_features", lambda bins: np.array([], dtype=int))
+    apart, _ = boosting.fit_forest(rows, everyone, boosting.BoostParams(max_iter=8), [1])
+    assert together.features == apart.features and np.allclose(together.values, apart.values)
