@@ -52,3 +52,16 @@ def test_tails_of_day_blocks_are_few(spark):
     minutes = spark.range(3 * 1440).select(F.lit("a").alias("g"), F.timestamp_seconds(F.col("id") * 60).alias("t"), F.lit(1).alias("v"))
     rolled = trailing_rows_sum(minutes, ["g"], ["t"], "v", "s")
     assert rolled.agg(F.min("s"), F.max("s"), F.count_if(F.col("s") < 6)).first() == (1, 6, 5)
+
+
+def test_peaks_cross_batches_and_days(spark):
+    """Made-up readings of three gauges, one without a name, read in batches of seven rows."""
+    rows = [(("a", "b", None)[i % 3], dt.datetime(2023, 7, 1) + dt.timedelta(minutes=i * 37 % 9000), "f.csv", i, float(i * 7 % 11)) for i in range(400)]
+    df = spark.createDataFrame(rows, "gu string, dt timestamp_ntz, file_name string, line_no int, rain10 double").withColumn("date", F.to_date("dt"))
+    w = Window.partitionBy("gu", F.when(F.col("gu").isNull(), F.col("date"))).orderBy("dt", "file_name", "line_no").rowsBetween(-5, 0)
+    want = df.withColumn("s", F.sum("rain10").over(w)).groupBy("gu", "date").agg(F.sum("rain10"), F.max("rain10"), F.max("s"), F.count("*"))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        assert set(map(tuple, rd.day_peaks(df).collect())) == set(map(tuple, want.collect()))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
