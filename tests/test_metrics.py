@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from floodcast.operators.metrics import rank_metrics, recall_at_k
 from floodcast.operators.ranking import prefix_sums
+from floodcast.plans import diagnostics
 
 
 def _brute_auc(y, s):
@@ -61,3 +62,8 @@ def test_recall_at_k_tie_break(spark):
     df = spark.createDataFrame(rows, "adm_cd long, date string, s double, y int")
     r = {x["k"]: x for x in recall_at_k(df, "y", "s", ["adm_cd", "date"], (2, 3)).collect()}
     assert r[2]["hits"] == 0 and r[3]["hits"] == 1 and r[3]["recall"] == 1.0
+
+
+def test_reports_read_a_panel_without_its_lineage(spark, sf_small):
+    plan = diagnostics.build_risk_panel(spark, sf_small)._jdf.queryExecution().toString()
+    assert "InMemoryRelation" not in plan and "gauge_readings" not in plan and len(plan) < 20_000
