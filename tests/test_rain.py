@@ -65,3 +65,11 @@ def test_peaks_cross_batches_and_days(spark):
         assert set(map(tuple, rd.day_peaks(df).collect())) == set(map(tuple, want.collect()))
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_missing_days_are_filled_from_one_reading_of_the_table(spark):
+    days = [("a", dt.date(2023, 7, 1), 2.0), ("a", dt.date(2023, 7, 4), 3.0), ("b", dt.date(2023, 7, 2), None)]
+    dense = rd.densify_days(spark.createDataFrame(days, "gu string, date date, mm double"), "gu", ["mm"])
+    got = sorted((r["gu"], r["date"].day, r["mm"]) for r in dense.collect())
+    assert got == [("a", 1, 2.0), ("a", 2, 0.0), ("a", 3, 0.0), ("a", 4, 3.0), ("b", 2, 0.0)]
+    assert dense._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
