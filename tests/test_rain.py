@@ -73,3 +73,10 @@ def test_missing_days_are_filled_from_one_reading_of_the_table(spark):
     got = sorted((r["gu"], r["date"].day, r["mm"]) for r in dense.collect())
     assert got == [("a", 1, 2.0), ("a", 2, 0.0), ("a", 3, 0.0), ("a", 4, 3.0), ("b", 2, 0.0)]
     assert dense._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
+
+
+def test_peaks_leave_out_rows_without_a_day(spark):
+    rows = [("a", None, 1, 50.0)] + [("a", dt.datetime(2023, 7, 1, 10, i), i, 1.0) for i in range(3)]
+    df = spark.createDataFrame(rows, "gu string, dt timestamp_ntz, line_no int, rain10 double")
+    df = df.withColumns({"date": F.to_date("dt"), "file_name": F.lit("f.csv")})
+    assert [tuple(r) for r in rd.day_peaks(df).collect()] == [("a", dt.date(2023, 7, 1), 3.0, 1.0, 3.0, 3)]
