@@ -136,3 +136,11 @@ def test_categories_counted_together_give_the_same_trees(monkeypatch):
     monkeypatch.setattr(boosting, "exclusive_features", lambda bins: np.array([], dtype=int))
     apart, _ = boosting.fit_forest(rows, everyone, boosting.BoostParams(max_iter=8), [1])
     assert together.features == apart.features and np.allclose(together.values, apart.values)
+
+
+def test_equal_rows_of_different_folds_are_one_row_of_a_fit(spark):
+    from floodcast.operators import boosting
+
+    df = spark.range(60).selectExpr("array(double(id % 2)) AS x", "0 AS y", "2.0D AS weight", "id % 3 AS fold")
+    rows = boosting.binned_rows(df, 1, [F.col("fold") != k for k in range(3)], 4)
+    assert rows.count.tolist() == [30, 30] and rows.weight.tolist() == [60, 60] and rows.member.tolist() == [[20, 20, 20]] * 2
