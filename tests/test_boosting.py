@@ -144,3 +144,12 @@ def test_equal_rows_of_different_folds_are_one_row_of_a_fit(spark):
     df = spark.range(60).selectExpr("array(double(id % 2)) AS x", "0 AS y", "2.0D AS weight", "id % 3 AS fold")
     rows = boosting.binned_rows(df, 1, [F.col("fold") != k for k in range(3)], 4)
     assert rows.count.tolist() == [30, 30] and rows.weight.tolist() == [60, 60] and rows.member.tolist() == [[20, 20, 20]] * 2
+
+
+def test_sums_of_gradients_do_not_depend_on_their_order():
+    from floodcast.operators.boosting import exact_in_sums
+
+    values = np.random.default_rng(5).normal(size=5000) * 3
+    exact = exact_in_sums(values)
+    assert np.abs(exact - values).max() < 1e-11
+    assert len({sum(exact[order].tolist()) for order in (np.argsort(values), np.argsort(-values), np.arange(5000))}) == 1
