@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 
 #: The only blank between two characters that aren't white space, and any longer white space.
 SINGLE_BLANK, SPACES = re.compile(r"(?<=\S) (?=\S)"), re.compile(r"\s\s")
-PART_CHARS, CACHED_CHARS = 1 << 20, 1 << 22
+PART_CHARS, CACHED_CHARS = 1 << 18, 1 << 22
 BLANK = "▁"
 ALIGNED = StructType().add("n_a", "long").add("n_b", "long").add("groups", "string").add("links", ArrayType(LongType()))
 
