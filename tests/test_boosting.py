@@ -153,3 +153,26 @@ def test_sums_of_gradients_do_not_depend_on_their_order():
     exact = exact_in_sums(values)
     assert np.abs(exact - values).max() < 1e-11
     assert len({sum(exact[order].tolist()) for order in (np.argsort(values), np.argsort(-values), np.arange(5000))}) == 1
+
+
+def test_rows_per_bin_are_counted_once_for_all_trees(monkeypatch):
+    rng = np.random.default_rng(3)
+    bins = rng.integers(0, 6, (300, 3)).astype(np.int32)
+    y, one, member = (bins[:, 0] > 3).astype(float), np.ones(300), (np.arange(300) % 4 > 0).astype(float)
+    rows = boosting.BinnedRows(bins, y, one, one, member[:, None], [[0.0, 1.0, 2.0, 3.0, 4.0]] * 3)
+    counted, bincount = [], np.bincount
+
+    def noted(x, weights, minlength):
+        counted.append(np.array_equal(weights, member))
+        return bincount(x, weights=weights, minlength=minlength)
+
+    monkeypatch.setattr(np, "bincount", noted)
+    boosting.fit_forest(rows, member, BoostParams(max_iter=5), [0, 0, 0])
+    assert sum(counted) == 1
+
+
+def test_fits_of_different_length_keep_their_order(spark):
+    df, _, _ = _data(spark)
+    fits = [(0, BoostParams(max_depth=2, max_iter=n, min_samples_leaf=10)) for n in (2, 6, 4)]
+    found = boosting.run_fits(df, 2, [F.lit(True)], fits, [1, 0])
+    assert [len(forest.features) for _, forest in found] == [2, 6, 4]
