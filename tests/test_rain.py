@@ -80,3 +80,16 @@ def test_peaks_leave_out_rows_without_a_day(spark):
     df = spark.createDataFrame(rows, "gu string, dt timestamp_ntz, line_no int, rain10 double")
     df = df.withColumns({"date": F.to_date("dt"), "file_name": F.lit("f.csv")})
     assert [tuple(r) for r in rd.day_peaks(df).collect()] == [("a", dt.date(2023, 7, 1), 3.0, 1.0, 3.0, 3)]
+
+
+def test_quality_summary_finds_conflicts_without_shuffling_amounts_apart(spark):
+    # Made-up readings: one time is repeated, one has two amounts, one has the same amount written differently.
+    rows = [("10:00", "1.0"), ("10:00", "1.0"), ("10:10", "0.0"), ("10:10", "2.5"), ("10:20", "0.0"), ("10:20", "-0.0"), ("10:30", "x"), ("bad", "1.0")]
+    readings = spark.createDataFrame(
+        [("a", f"2023-05-01 {t}", mm, "a_2023.csv", i) for i, (t, mm) in enumerate(rows)],
+        "station string, time string, rain10 string, file_name string, line_no int",
+    )
+    found = rd.gauge_quality_summary(readings)
+    row = found.first()
+    assert (row["files"], row["rows"], row["repeated_times"], row["conflicting_times"]) == (1, 7, 3, 1)
+    assert "amount" not in "".join(line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line)
