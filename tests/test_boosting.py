@@ -138,6 +138,16 @@ def test_categories_counted_together_give_the_same_trees(monkeypatch):
     assert together.features == apart.features and np.allclose(together.values, apart.values)
 
 
+def test_features_that_depend_on_each_other_are_counted_at_once():
+    rng = np.random.default_rng(4)
+    day, other = rng.integers(0, 500, 20_000), rng.integers(0, 30, 20_000)
+    columns = [*(rng.integers(0, 30, 500)[day] for _ in range(6)), other]
+    groups = boosting.counted_together(columns)
+    assert sorted(len(group) for group, _, _ in groups) == [1, 6]
+    for group, number, numbers in groups:
+        assert all(np.array_equal(numbers[i][number], columns[j]) for i, j in enumerate(group))
+
+
 def test_equal_rows_of_different_folds_are_one_row_of_a_fit(spark):
     from floodcast.operators import boosting
 
