@@ -9,12 +9,12 @@ its subtree, and reads the count of each phrase from the total of the leaves bel
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -92,13 +92,23 @@ def subtree(rows: np.ndarray, counts: np.ndarray, least: int) -> Iterator[tuple[
             yield rows[first[kept], :depth], total[kept]
 
 
+def compressed(data: bytes) -> bytes:
+    """``data`` behind its length."""
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd", compression_level=1).compress(data, asbytes=True)
+
+
+def expanded(data: bytes) -> bytes:
+    return pa.Codec("zstd").decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True)
+
+
 def packed(rows: np.ndarray) -> bytes:
-    """Rows of small numbers, column by column and compressed; sorted rows take little room that way."""
-    return zlib.compress(rows.T.astype("<i4").tobytes(), 1)
+    """Rows of numbers, column by column and compressed; small numbers and sorted rows take little room that way."""
+    size = 2 if rows.max(initial=0) < 1 << 15 else 4
+    return bytes([size]) + compressed(rows.T.astype(f"<i{size}").tobytes())
 
 
 def unpacked(data: bytes, columns: int) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(data), "<i4").reshape(columns, -1).T
+    return np.frombuffer(expanded(data[1:]), f"<i{data[0]}").reshape(columns, -1).T
 
 
 class Beginnings:
@@ -147,14 +157,17 @@ def phrase_counts(texts: DataFrame, depth: int, least: int) -> DataFrame:
         for lang, words, starts in by_lang(batches, 1):
             count = Counter(words[:starts])
             count.pop(END, None)
-            rows = [(lang, w.decode("utf-8"), n, bit_of(lang, w)) for w, n in count.items()]
-            yield pd.DataFrame(rows, columns=["lang", "phrase", "count", "bit"])
+            yield pd.DataFrame([(lang, w.decode("utf-8"), n) for w, n in count.items()], columns=["lang", "phrase", "count"])
+
+    def find_bits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"bit": [bit_of(lang, w.encode("utf-8")) for lang, w in zip(batch["lang"], batch["phrase"])]}, dtype="int64")
 
-    words = texts.mapInPandas(count_words, "lang string, phrase string, count bigint, bit bigint")
-    words = checkpointed(words.groupBy("lang", "phrase").agg(F.sum("count").alias("count"), F.first("bit").alias("bit")))
+    words = texts.mapInPandas(count_words, "lang string, phrase string, count bigint")
+    words = checkpointed(words.groupBy("lang", "phrase").agg(F.sum("count").alias("count")))
     frequent = np.zeros(FILTER_BITS // 8, np.uint8)
     common = words.filter(F.col("count") >= least)
-    bits = common.groupBy(F.shiftright("bit", 3).alias("byte")).agg(F.bit_or(F.expr("shiftleft(1, int(bit & 7))")).alias("bits")).toPandas()
+    bits = common.select("lang", "phrase").mapInPandas(find_bits, "bit bigint").groupBy(F.shiftright("bit", 3).alias("byte")).agg(F.bit_or(F.expr("shiftleft(1, int(bit & 7))")).alias("bits")).toPandas()
     frequent[bits["byte"].to_numpy(np.int64)] = bits["bits"]
     total = common.agg(F.sum("count")).first()[0] or 0
     room = max(GROUP_SUFFIXES, total // MOST_SHARED)
@@ -196,13 +209,13 @@ def phrase_counts(texts: DataFrame, depth: int, least: int) -> DataFrame:
                 part = order[i:j]
                 used, local = np.unique(rows[part], return_inverse=True)
                 local = local.reshape(-1, depth) - (used[0] < 0)
-                out.append((group[part[0]], lang, b" ".join(distinct[used[used >= 0]]), packed(local), packed(counts[part, None])))
+                out.append((group[part[0]], lang, compressed(b" ".join(distinct[used[used >= 0]])), packed(local), packed(counts[part, None])))
             yield pd.DataFrame(out, columns=["group", "lang", "words", "rows", "counts"])
 
     def count_group(part: pd.DataFrame) -> pd.DataFrame:
         found = []
         for lang, rows in part.groupby("lang", sort=False):
-            named = [w.split(b" ") for w in rows["words"]]
+            named = [expanded(w).split(b" ") for w in rows["words"]]
             ids, distinct = pd.factorize(np.array([w for words in named for w in words], dtype=object))
             to_id = np.split(ids.astype(np.int32), np.cumsum([len(w) for w in named])[:-1])
             local = [unpacked(r, depth) for r in rows["rows"]]

@@ -95,6 +95,15 @@ def test_vector_groups_equal_a_search_over_all_pairs(spark, monkeypatch, cell, b
     assert {r["id"]: (r["n_links"], r["component"]) for r in found} == expected
 
 
+def test_packed_rows_of_small_numbers_take_little_room():
+    rng = np.random.default_rng(2)
+    small = np.sort(rng.integers(-1, 20_000, (5000, 5)), axis=0)
+    for rows in (small, small * 7, small[:0]):
+        assert np.array_equal(phrases.unpacked(phrases.packed(rows), 5), rows)
+    mixed = rng.integers(-1, 20_000, (5000, 5))
+    assert len(phrases.packed(mixed)) < 2.1 * mixed.size
+
+
 def test_vectors_are_not_copied_to_many_small_cells(spark, monkeypatch):
     cells, k_means = [], vector_groups.spherical_k_means
     monkeypatch.setattr(vector_groups, "spherical_k_means", lambda rows, k: cells.append(k) or k_means(rows, k))
