@@ -12,6 +12,7 @@ vocabularies. Texts are split there, and each distinct part is encoded once per
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Iterator
 from itertools import chain
@@ -29,7 +30,7 @@ from tokenizers import Tokenizer
 
 #: The only blank between two characters that aren't white space, and any longer white space.
 SINGLE_BLANK, SPACES = re.compile(r"(?<=\S) (?=\S)"), re.compile(r"\s\s")
-PART_CHARS, CACHED_CHARS = 1 << 18, 1 << 22
+PART_CHARS, CACHED_CHARS = 1 << 16, 1 << 22
 BLANK = "▁"
 ALIGNED = StructType().add("n_a", "long").add("n_b", "long").add("groups", "string").add("links", ArrayType(LongType()))
 
@@ -202,6 +203,8 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, text_co
     others = [c for c in docs.columns if c not in (text_col, *new)]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Tasks already use all cores; threads of the tokenizer would only keep memory of their own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         aligner = Aligner(byte_level, pieces)
         for batch in batches:
             # Parts of a batch with a bounded number of characters, but for a single long text.

@@ -14,7 +14,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from floodcast.llm import phrases, queries, vector_groups
+from floodcast.llm import alignment, phrases, queries, vector_groups
 from floodcast.llm.alignment import align_tokens
 from floodcast.llm.phrases import collocations
 from floodcast.llm.vector_groups import near_duplicate_vectors
@@ -150,6 +150,15 @@ def odd_texts():
     return [None, "", " ", "▁a b", "long " * 5000, "x" * 3000, "Même 漢字 🙂", *texts, *texts[:5]]
 
 
+def test_few_characters_are_aligned_at_once(vocabularies):
+    with open(vocabularies[0], encoding="utf-8") as a, open(vocabularies[1], "rb") as b:
+        aligner = alignment.Aligner(a.read(), b.read())
+    sizes, align = [], aligner.align
+    aligner.align = lambda parts: sizes.append(sum(map(len, parts))) or align(parts)
+    found = aligner.aligned([" ".join(f"w{i}x{j}" for j in range(2000)) for i in range(40)])
+    assert len(found) == 40 and max(sizes) < 100_000
+
+
 def test_alignment_equals_the_decoded_bytes(spark, vocabularies):
     texts = odd_texts()
     found = {r["doc_id"]: r for r in align_tokens(documents(spark, texts), *vocabularies).collect()}
