office_gauge_gaps: merge only the readings that lie inside a gap

Symptom: the search for gaps of office gauges wrote part of its data to disk while it merged readings, and more of it the larger a task was.
Evidence: on 23.9 million readings tasks held up to 445 MB and spilled 23 MB; all readings were shuffled and merged by time, though few of them lie inside a gap.
Fix: gaps are found first, and only readings of their days and districts are parsed and merged. A small table of gap days goes to every task; a large one is still joined by shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3666 -> 817 s, shuffle 6.63 -> 0.53 GB, spill 2.86 -> 0.00 GB, read 1.26 -> 1.17 GB, longest task 45 -> 17 s, peak JVM execution memory of a task 1846 -> 102 MB; at 6 GB of input CPU 18985 -> 3175 s, shuffle 48.32 -> 3.16 GB, spill 8.55 -> 0.00 GB, read 7.55 -> 7.01 GB, longest task 146 -> 15 s, peak JVM execution memory of a task 1787 -> 302 MB; with hot keys, at 1 GB of input CPU 3226 -> 875 s, shuffle 4.16 -> 0.53 GB, spill 2.77 -> 0.00 GB, read 1.26 -> 1.17 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 1074 -> 102 MB.

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floodcast.functions.parse import reading_amount, reading_time
 from floodcast.functions.text import clean_text
+from floodcast.operators.joins import broadcast_if_small
 from floodcast.operators.payloads import forecast_daily_rain, forecast_items
 from floodcast.operators.readings import (
     DISTRICT_SUFFIX, OFFICE_MARKER, from_units, gauge_peak_intensity, office_rows, station_group_map, to_units,
@@ -18,6 +20,8 @@ WET_MM = 1.0
 READING_MINUTES = 10
 #: Forecast hours of a whole day.
 HOURS = 24
+#: Days of gaps up to which every task gets all of them; more are joined by shuffle.
+GAP_DAYS = 200_000
 
 
 def district_name(gu: Column) -> Column:
@@ -67,15 +71,16 @@ def gauge_districts(readings: DataFrame, stations: DataFrame) -> DataFrame:
 def reading_gaps(times: DataFrame) -> DataFrame:
     """Pauses of more than ten minutes between successive times of a gauge: gap_start and gap_end.
 
-    ``times`` holds gu, station, date and dt once each. Days are searched one by one; a small table of
-    the last time of every day links them, so a gauge with most of the rows isn't one task.
+    ``times`` holds gu, station, date and dt; a time may come several times. Days are searched one by one;
+    a small table of the first and last time of every day links them, so a gauge with most of the rows
+    isn't one task.
     """
-    ends = times.groupBy("station", "date").agg(F.max("dt").alias("_end"))
-    before = F.lag("_end").over(Window.partitionBy("station").orderBy("date"))
-    x = times.join(ends.select("station", "date", before.alias("_before")), ["station", "date"])
     in_day = F.lag("dt").over(Window.partitionBy("station", "date").orderBy("dt"))
-    x = x.select("gu", "station", F.coalesce(in_day, F.col("_before")).alias("gap_start"), F.col("dt").alias("gap_end"))
-    return x.where(F.col("gap_start") + F.expr(f"INTERVAL {READING_MINUTES} MINUTES") < F.col("gap_end"))
+    within = times.select("gu", "station", in_day.alias("gap_start"), F.col("dt").alias("gap_end"))
+    days = times.groupBy("gu", "station", "date").agg(F.min("dt").alias("gap_end"), F.max("dt").alias("_end"))
+    before = F.lag("_end").over(Window.partitionBy("station").orderBy("date"))
+    across = days.select("gu", "station", before.alias("gap_start"), "gap_end")
+    return within.unionByName(across).where(F.col("gap_start") + F.expr(f"INTERVAL {READING_MINUTES} MINUTES") < F.col("gap_end"))
 
 
 def office_gauge_gaps(readings: DataFrame, stations: DataFrame) -> DataFrame:
@@ -85,20 +90,22 @@ def office_gauge_gaps(readings: DataFrame, stations: DataFrame) -> DataFrame:
     reported; ``missed_rain`` marks gaps in which it rained. Readings of a gauge with equal time
     count once, with the largest amount.
     """
-    names = gauge_districts(readings, stations)
-    typed = readings.select(
-        F.col("station").alias("raw"), reading_time(F.col("time")).alias("dt"),
-        F.coalesce(reading_amount(F.col("rain10")), F.lit(0.0)).alias("mm"),
-    ).where("dt is not null")
-    rows = typed.join(names, "raw").groupBy("gu", "station", "dt").agg(F.max("mm").alias("mm")).withColumn("date", F.to_date("dt"))
+    names = broadcast_if_small(gauge_districts(readings, stations))
+    rows = readings.withColumnRenamed("station", "raw").join(names, "raw").select("gu", "station", "time", "rain10")
     office = F.col("station").endswith(OFFICE_MARKER)
-    gaps = reading_gaps(rows.where(office).select("gu", "station", "date", "dt"))
+    # The time is asked for within the gauge's condition: alone, it would be tested before the join, on all rows.
+    times = rows.where(office).select("gu", "station", F.when(office, reading_time(F.col("time"))).alias("dt")).where("dt is not null")
+    gaps = reading_gaps(times.withColumn("date", F.to_date("dt"))).persist(StorageLevel.MEMORY_AND_DISK)
     # A gap meets the readings of each of its days; gaps of a gauge don't overlap, so a reading meets few.
-    days = gaps.withColumn("date", F.explode(F.sequence(F.to_date("gap_start"), F.to_date("gap_end"))))
-    others = rows.where(~office).select("gu", "date", F.col("station").alias("other"), "dt", "mm")
-    inside = days.join(others, ["gu", "date"]).where("dt > gap_start AND dt < gap_end")
-    key = ["gu", "station", "gap_start", "gap_end"]
-    sums = inside.groupBy(*key, "other").agg(F.round(from_units(F.sum(to_units(F.col("mm")))), 1).alias("mm"))
+    # A readable time begins with its day, so only times on such days are read, and few readings are merged.
+    days = gaps.withColumn("day", F.explode(F.sequence(F.to_date("gap_start"), F.to_date("gap_end")).cast("array<string>")))
+    others = rows.where(~office).select("gu", F.substring("time", 1, 10).alias("day"), F.col("station").alias("other"), "time", "rain10")
+    inside = others.join(broadcast_if_small(days, GAP_DAYS), ["gu", "day"]).withColumn("dt", reading_time(F.col("time")))
+    inside = inside.where("dt > gap_start AND dt < gap_end")
+    key = ["station", "gap_start"]
+    mm = F.coalesce(reading_amount(F.col("rain10")), F.lit(0.0))
+    once = inside.groupBy(*key, "other", "dt").agg(F.max(mm).alias("mm"))
+    sums = once.groupBy(*key, "other").agg(F.round(from_units(F.sum(to_units(F.col("mm")))), 1).alias("mm"))
     seen = sums.groupBy(*key).agg(F.count("other").alias("other_gauges"), F.max("mm").alias("max_other_mm"))
     found = gaps.join(seen, key, "left").fillna(0, ["other_gauges"])
     missed = F.coalesce(F.col("max_other_mm") >= WET_MM, F.lit(False)).alias("missed_rain")

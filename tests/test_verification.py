@@ -67,3 +67,18 @@ def test_gaps_of_office_gauges_and_the_rain_meanwhile(spark):
     assert sorted(map(tuple, office_gauge_gaps(gauges, stations).collect())) == [
         ("가구청", t(2, 0), t(2, 11), "가구", 0, None, False), ("가구청", t(2, 11), t(5, 0), "가구", 2, 1.0, True),
     ]
+
+
+def test_gaps_merge_only_the_readings_inside_them(spark):
+    # Made-up readings with repeated times, empty cells and a day of a single time that comes twice.
+    rows = [
+        ("가구청", "2024-07-01 10:00", "1"), ("가구청", "2024-07-01 10:00", "1"), ("가구청", "2024-07-02 10:00", "1"), ("가구청", "2024-07-02 10:00", None),
+        ("가구청", "2024-07-02 10:10", "1"), ("가구청", None, "1"), (None, "2024-07-01 12:00", "9"), ("P펌프장", None, "9"), ("P펌프장", "2024-07-01 24:00", "9"),
+        ("P펌프장", "2024-07-01 12:00", None), ("P펌프장", "2024-07-02 09:59:59", "0.2"), ("P펌프장", "2024-07-02 10:05", "9"),
+    ]
+    gauges = spark.createDataFrame([(*r, "f.csv", i) for i, r in enumerate(rows)], "station string, time string, rain10 string, file_name string, line_no int")
+    found = office_gauge_gaps(gauges, spark.createDataFrame([("P펌프장", "가구", "pump")], STATIONS))
+    assert [tuple(r) for r in found.collect()] == [("가구청", dt.datetime(2024, 7, 1, 10), dt.datetime(2024, 7, 2, 10), "가구", 1, 0.2, False)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    by_time = [keys for line in plan if "Aggregate [" in line and "dt#" in (keys := line.split("], [")[0])]
+    assert by_time and all("gap_start#" in keys for keys in by_time)
