@@ -1,6 +1,7 @@
 """Daily district rain: reference SQL on real tables, and the blocked rolling sum against a plain window."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import Window
@@ -93,3 +94,18 @@ def test_quality_summary_finds_conflicts_without_shuffling_amounts_apart(spark):
     row = found.first()
     assert (row["files"], row["rows"], row["repeated_times"], row["conflicting_times"]) == (1, 7, 3, 1)
     assert "amount" not in "".join(line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line)
+
+
+def test_quality_summary_needs_more_tasks_for_more_readings(spark, monkeypatch):
+    # Made-up readings: a time comes three times with two amounts, one is copied, some cells are empty.
+    rows = [("a", "10:00", "3"), ("a", "10:00", "1"), ("a", "10:00", "3"), ("a", "10:10", "2"), ("a", "10:10", "2"), ("a", "10:20", None), ("b", "x", "1"), (None, "10:00", "1")]
+    readings = spark.createDataFrame(
+        [(name, f"2023-05-01 {t}", mm, "f_2023.csv", i) for i, (name, t, mm) in enumerate(rows)],
+        "station string, time string, rain10 string, file_name string, line_no int",
+    )
+    monkeypatch.setattr(rd, "TASK_READINGS", 3)
+    found = rd.gauge_quality_summary(readings)
+    at = lambda minute: dt.datetime(2023, 5, 1, 10, minute)
+    assert [tuple(r) for r in found.collect()] == [("a", 1, 6, 2, 1, at(0), at(20))]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(dt#\d+, station#\d+, 3\)", plan) and not re.search(r"Aggregate\(keys=\[[^]]*dt#", plan)
